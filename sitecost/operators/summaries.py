@@ -21,7 +21,8 @@ from sitecost.operators.measurements import with_header_status
 from sitecost.operators.items import nonzero
 from sitecost.sources.schemas import CK, IK
 
-ZERO_MONEY = F.lit(Decimal(0)).cast("decimal(38,14)")
+def zero_money():
+    return F.lit(Decimal(0)).cast("decimal(38,14)")
 
 
 def contract_values(contracts: DataFrame, items: DataFrame, lines: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def contract_values(contracts: DataFrame, items: DataFrame, lines: DataFrame, me
             *CK,
             "site_id",
             F.coalesce("n_items", F.lit(0).cast("bigint")).alias("n_items"),
-            F.coalesce("contracted", ZERO_MONEY).alias("contracted"),
-            F.coalesce("measured", ZERO_MONEY).alias("measured"),
+            F.coalesce("contracted", zero_money()).alias("contracted"),
+            F.coalesce("measured", zero_money()).alias("measured"),
         )
     )
 
