@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from sitecost.plans import jobs
+from sitecost.plans import jobs, maintenance, streams
 from sitecost.plans import sql as statements
 from sitecost.testing import diff, duckdb_connection, duckdb_rows, spark_rows
 
@@ -22,7 +22,7 @@ def folder(request):
 @pytest.mark.parametrize("name", statements.names())
 def test_job_matches_statement(spark, folder, name):
     root, con = folder
-    job = getattr(jobs, name)
+    job = next(getattr(m, name) for m in (jobs, maintenance, streams) if hasattr(m, name))
     got_schema, got = spark_rows(job(spark, root))
     want_schema, want = duckdb_rows(con, statements.statement(name))
     assert got_schema == want_schema
