@@ -178,13 +178,15 @@ def inside_rows(
         "notes",
         F.col("site_id").alias("contract_site_id"),
     )
+    # Joins sharing a key run back to back, so the rows are shuffled once per
+    # key: item, item and site, contract and site, then item and input code.
     rows = (
-        items.join(links, IK, "inner")
+        items.join(_purchase_input_types(t), "input_code", "left")
+        .join(links, IK, "inner")
         .join(plan_inputs_per_site(all_links), IK + ["site_id"], "left")
-        .join(_purchase_input_types(t), "input_code", "left")
+        .join(headers, CK + ["site_id"], "left")
         .join(avg, ITEM_INPUT, "left")
         .join(executed, ITEM_INPUT, "left")
-        .join(headers, CK + ["site_id"], "left")
         .join(latest, ITEM_INPUT, "left")
     )
     measured = inside_measures(rows, qty_tolerance, value_tolerance, amended_status)
