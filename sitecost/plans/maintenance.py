@@ -22,10 +22,6 @@ from sitecost.sources.tables import Tables, read_table
 COUNT_SCHEMA = "table_name string, rows_read bigint, rows_accepted bigint, rows_rejected bigint"
 
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 # --- ingestion ------------------------------------------------------------------
 
 
@@ -64,23 +60,36 @@ def ingest_contract_tables(spark: SparkSession, path: str, out: str | None = Non
         accepted.write.mode("overwrite").parquet(f"{out}/accepted/{name}")
         quarantine_rows(rejected, name).write.mode("overwrite" if i == 0 else "append").parquet(f"{out}/quarantine")
     quarantine = spark.read.parquet(f"{out}/quarantine")
-    parts = []
+    sides = {}
     for name in TABLE_NAMES:
-        accepted = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/accepted/{name}")
-        n_acc = _count(accepted, "rows_accepted")
-        n_rej = _count(quarantine.where(F.col("table_name") == name), "rows_rejected")
-        parts.append(
-            n_acc.crossJoin(n_rej).select(
-                F.lit(name).alias("table_name"),
-                (F.col("rows_accepted") + F.col("rows_rejected")).alias("rows_read"),
-                "rows_accepted",
-                "rows_rejected",
-            )
-        )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        sides[(name, "rows_accepted")] = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/accepted/{name}")
+        sides[(name, "rows_rejected")] = quarantine.where(F.col("table_name") == name)
+    counts = tally(spark, sides, ["rows_accepted", "rows_rejected"])
+    return counts.select(
+        "table_name",
+        (F.col("rows_accepted") + F.col("rows_rejected")).alias("rows_read"),
+        "rows_accepted",
+        "rows_rejected",
+    )
+
+
+def tally(spark: SparkSession, sides: dict[tuple[str, str], DataFrame], measures: list[str]) -> DataFrame:
+    """Row counts of several DataFrames as one row per table with one column per measure.
+
+    Each DataFrame contributes a narrow tagged row per input row; a seed row per
+    table makes empty tables show up with zeros. One aggregation sums them.
+    """
+    zero = [F.lit(0).cast("bigint").alias(m) for m in measures]
+    tagged = []
+    for (table, measure), df in sides.items():
+        cols = [F.lit(1 if m == measure else 0).cast("bigint").alias(m) for m in measures]
+        tagged.append(df.select(F.lit(table).alias("table_name"), *cols))
+    tables = sorted({t for t, _ in sides})
+    seed = spark.createDataFrame([(t,) for t in tables], "table_name string").select("table_name", *zero)
+    out = seed
+    for part in tagged:
+        out = out.unionByName(part)
+    return out.groupBy("table_name").agg(*[F.sum(m).alias(m) for m in measures])
 
 
 # --- deduplication ------------------------------------------------------------------
@@ -97,22 +106,14 @@ def deduplicate_ledgers(spark: SparkSession, path: str, out: str | None = None)
     Returns rows in, rows out and duplicates removed per table.
     """
     out = out or work_dir(spark, "deduplicate_ledgers", path)
-    parts = []
+    sides = {}
     for name in LEDGERS:
         source = read_table(spark, path, name)
         source.dropDuplicates().write.mode("overwrite").parquet(f"{out}/{name}")
-        written = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}")
-        parts.append(
-            _count(source, "rows_in")
-            .crossJoin(_count(written, "rows_out"))
-            .select(
-                F.lit(name).alias("table_name"),
-                "rows_in",
-                "rows_out",
-                (F.col("rows_in") - F.col("rows_out")).alias("duplicates_removed"),
-            )
-        )
-    return parts[0].unionByName(parts[1])
+        sides[(name, "rows_in")] = source
+        sides[(name, "rows_out")] = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}")
+    counts = tally(spark, sides, ["rows_in", "rows_out"])
+    return counts.withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
 
 
 # --- per-company refresh ------------------------------------------------------------
