@@ -51,6 +51,8 @@ from sitecost.operators.measures import (
 from sitecost.sources.schemas import CK, IK
 from sitecost.sources.tables import Tables
 
+from sitecost.plans.shape import shape
+
 INSIDE_TAG = "Vinculado por Dentro"
 OUTSIDE_TAG = "Vinculado por Fora"
 
@@ -91,6 +93,37 @@ REPORT_COLUMNS = [
 COMPANY_SITES = "company sites"
 
 
+_TEXT_COLUMNS = (
+    "company_id int, site_id string, contract_id bigint, subject string, item_no int, input_code string, "
+    "input_description string, plan_input_code string, plan_input_description string, cap_code string, "
+    "plan_product int, plan_contract int, category string, plan_item string, plan_service string, "
+    "input_type_label string, "
+)
+_LABEL_COLUMNS = ", stage_label string, status_label string, situation_label string, notes string, link_kind string"
+
+INSIDE_SCHEMA = (
+    _TEXT_COLUMNS
+    + "effective_price decimal(18,8), adjusted_qty decimal(18,6), adjusted_total decimal(19,6), share decimal(18,6), "
+    "measured_qty decimal(24,12), measured_value decimal(38,2), balance_qty decimal(25,12), balance_value decimal(38,2)"
+    + _LABEL_COLUMNS
+)
+OUTSIDE_SCHEMA = (
+    _TEXT_COLUMNS
+    + "effective_price decimal(18,8), adjusted_qty decimal(18,6), adjusted_total decimal(37,14), share decimal(18,6), "
+    "measured_qty decimal(28,6), measured_value decimal(38,2), balance_qty decimal(29,6), balance_value decimal(38,14)"
+    + _LABEL_COLUMNS
+    + ", contract_site_id string"
+)
+# Wide enough for both reports, so the union never rounds a value.
+COMBINED_SCHEMA = (
+    _TEXT_COLUMNS
+    + "effective_price decimal(18,8), adjusted_qty decimal(18,6), adjusted_total decimal(37,14), share decimal(18,6), "
+    "measured_qty decimal(34,12), measured_value decimal(38,2), balance_qty decimal(35,12), balance_value decimal(38,14)"
+    + _LABEL_COLUMNS
+    + ", contract_site_id string"
+)
+
+
 def at_sites(
     df: DataFrame, site_column: str, sites: Sequence[str] | str | None, contracts: DataFrame
 ) -> DataFrame:
@@ -210,7 +243,7 @@ def inside_report(
     site keeps its row but loses the header and with it any amendment.
     """
     rows = inside_rows(tables, companies, sites, approved_status, amended_status, qty_tolerance, value_tolerance)
-    return rows.select(*REPORT_COLUMNS)
+    return shape(rows, INSIDE_SCHEMA)
 
 
 def outside_rows(
@@ -289,7 +322,7 @@ def outside_report(
     it), and once if it was never measured. The report's site_id is the
     link's, so it is always NULL; contract_site_id carries the header's site.
     """
-    return outside_rows(tables, companies, sites, approved_status).select(*REPORT_COLUMNS, "contract_site_id")
+    return shape(outside_rows(tables, companies, sites, approved_status), OUTSIDE_SCHEMA)
 
 
 def combined_cost_report(
@@ -303,6 +336,6 @@ def combined_cost_report(
     apart and ``contract_site_id`` is the header's site on both sides (NULL
     inside when the header is at another site than the link).
     """
-    inside = inside_rows(tables, companies, sites).select(*REPORT_COLUMNS, "contract_site_id")
-    outside = outside_report(tables, companies, sites)
+    inside = shape(inside_rows(tables, companies, sites), COMBINED_SCHEMA)
+    outside = shape(outside_rows(tables, companies, sites), COMBINED_SCHEMA)
     return inside.unionByName(outside)
