@@ -121,36 +121,64 @@ def deduplicate_ledgers(spark: SparkSession, path: str, out: str | None = None)
 DONE_SCHEMA = T.StructType([T.StructField("company_id", T.IntegerType())])
 
 
+def company_batches(sizes: list[tuple[int, int]], max_rows: int) -> list[list[int]]:
+    """Companies in id order, packed into batches of at most ``max_rows`` items each.
+
+    A company larger than ``max_rows`` gets a batch of its own; it is never split.
+    """
+    batches, current, rows = [], [], 0
+    for company, n in sorted(sizes):
+        if current and rows + n > max_rows:
+            batches.append(current)
+            current, rows = [], 0
+        current.append(company)
+        rows += n
+    if current:
+        batches.append(current)
+    return batches
+
+
 def report_refresh_by_company(
-    spark: SparkSession, path: str, out: str | None = None, companies: Sequence[int] | None = None
+    spark: SparkSession,
+    path: str,
+    out: str | None = None,
+    companies: Sequence[int] | None = None,
+    max_items_per_job: int = 50_000_000,
 ) -> DataFrame:
     """Rebuild both reports for every company at all its sites, one partition per company.
 
-    Each company is one distributed job that replaces only its own partition
-    of ``<out>/report`` (dynamic partition overwrite) and then appends the
-    company to ``<out>/done``. A run that stops part-way resumes with the
-    companies not yet done; a company interrupted between its write and its
-    mark is simply rebuilt. The company list is the small set of distinct
-    company ids; no ledger data passes through the driver.
+    Companies are packed into jobs of at most ``max_items_per_job`` contract
+    items. Each job replaces only its companies' partitions of
+    ``<out>/report`` (dynamic partition overwrite) and then appends them to
+    ``<out>/done``. A run that stops part-way resumes with the companies not
+    yet done; a job interrupted between its write and its mark is simply
+    rebuilt. Only the per-company item counts (one row per company) reach the
+    driver.
     """
     out = out or work_dir(spark, "report_refresh_by_company", path)
     tables = Tables.load(spark, path)
-    if companies is None:
-        companies = [r[0] for r in tables.contract_items.select("company_id").distinct().orderBy("company_id").collect()]
+    counts = tables.contract_items.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+    if companies is not None:
+        counts = counts.where(F.col("company_id").isin(list(companies)))
+    sizes = [(r[0], r[1]) for r in counts.where(F.col("company_id").isNotNull()).collect()]
     done_df = read_or_none(spark, f"{out}/done", DONE_SCHEMA)
     done = set() if done_df is None else {r[0] for r in done_df.distinct().collect()}
-    for company in companies:
-        if company in done:
+    for batch in company_batches(sizes, max_items_per_job):
+        pending = [c for c in batch if c not in done]
+        if not pending:
             continue
-        report = reports.combined_cost_report(tables, [company], reports.COMPANY_SITES)
+        report = reports.combined_cost_report(tables, pending, reports.COMPANY_SITES)
         (
             report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("company_id")
             .parquet(f"{out}/report")
         )
-        spark.createDataFrame([(company,)], DONE_SCHEMA).write.mode("append").parquet(f"{out}/done")
-    stored = spark.read.parquet(f"{out}/report")
+        marks = spark.createDataFrame([(c,) for c in pending], DONE_SCHEMA)
+        marks.write.mode("append").parquet(f"{out}/done")
+    stored = read_or_none(spark, f"{out}/report")
+    if stored is None:
+        return reports.combined_cost_report(tables, [], reports.COMPANY_SITES)
     return stored.select(*reports.REPORT_COLUMNS, "contract_site_id")
 
 

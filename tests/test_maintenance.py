@@ -23,10 +23,10 @@ def rows(df):
 def test_refresh_resumes_without_redoing_finished_companies(spark, tmp_path):
     out = str(tmp_path / "refresh")
     tables = Tables.load(spark, small())
-    first = maintenance.report_refresh_by_company(spark, small(), out, companies=[44])
+    first = maintenance.report_refresh_by_company(spark, small(), out, companies=[44], max_items_per_job=1)
     assert rows(first) == rows(reports.combined_cost_report(tables, [44], reports.COMPANY_SITES))
     # A second run over more companies skips company 44, which is already marked done.
-    both = maintenance.report_refresh_by_company(spark, small(), out, companies=[44, 5])
+    both = maintenance.report_refresh_by_company(spark, small(), out, companies=[44, 5], max_items_per_job=1)
     done = spark.read.parquet(f"{out}/done").groupBy("company_id").count().collect()
     assert sorted((r[0], r[1]) for r in done) == [(5, 1), (44, 1)]
     want = reports.combined_cost_report(tables, [44, 5], reports.COMPANY_SITES)
@@ -66,3 +66,9 @@ def test_incremental_upsert_matches_full_recompute(spark, tmp_path):
     assert log[0][0] == 0 and log[1][0] == 1
     # Only the contracts whose rows were edited are recomputed (all of them changed).
     assert 1 <= log[1][1] <= len(touched)
+
+
+def test_company_batches_never_split_a_company():
+    sizes = [(1, 10), (2, 5), (3, 100), (4, 1), (5, 1)]
+    assert maintenance.company_batches(sizes, 20) == [[1, 2], [3], [4, 5]]
+    assert maintenance.company_batches([], 20) == []
