@@ -26,23 +26,63 @@ def newest_first() -> list[Column]:
     return [F.col("amendment_no").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
 
 
-def rank_amendments(amendments: DataFrame) -> DataFrame:
-    """Every amendment line with rn, its 1-based position newest first in its group."""
+def rank_amendments(amendments: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Every amendment line with rn, its 1-based position newest first in its group.
+
+    Numbering is spread over tasks even when one contract and input holds most
+    of the lines: the lines are range-partitioned and sorted on (group, order),
+    so a large group spans several contiguous blocks. Each line's position in
+    its block comes from its row id, and each block's offset is the number of
+    the group's lines in earlier blocks, summed over a table of one row per
+    (group, block). No task ever holds a whole group.
+    """
+    order = newest_first()
+    n = partitions or amendments.sparkSession.sparkContext.defaultParallelism
+    ranked = (
+        amendments.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in GROUP], *order)
+        .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in GROUP], *order)
+        .withColumn("_row_id", F.monotonically_increasing_id())
+        .withColumn("_block", F.shiftright("_row_id", 33))
+    )
+    blocks = ranked.groupBy(*GROUP, "_block").agg(
+        F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_block_rows")
+    )
+    earlier = Window.partitionBy(*GROUP).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        *[F.col(c).alias(f"_k_{c}") for c in GROUP],
+        F.col("_block").alias("_k_block"),
+        "_first_id",
+        F.coalesce(F.sum("_block_rows").over(earlier), F.lit(0)).alias("_offset"),
+    )
+    cond = F.col("_block") == F.col("_k_block")
+    for c in GROUP:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    numbered = ranked.join(offsets, cond, "inner").select(
+        *amendments.columns,
+        (F.col("_row_id") - F.col("_first_id") + F.col("_offset") + 1).cast("int").alias("rn"),
+    )
+    return numbered
+
+
+def top_amendment_lines(amendments: DataFrame) -> DataFrame:
+    """The newest line of each contract and input code.
+
+    ``row_number() == 1`` lets Spark keep only the top line of each group in
+    every map task before the shuffle, so even a group with most of the lines
+    ships one row per task.
+    """
     w = Window.partitionBy(*GROUP).orderBy(*newest_first())
-    return amendments.withColumn("rn", F.row_number().over(w))
+    return amendments.withColumn("rn", F.row_number().over(w)).where(F.col("rn") == 1)
 
 
 def latest_amendment(amendments: DataFrame) -> DataFrame:
     """The newest line per contract and input code, with its two totals.
 
     inside_total is contract value plus change; outside_total is the amended
-    qty x unit_price. ``row_number() == 1`` lets Spark keep only the top line
-    of each group in every map task before the shuffle, so even a contract
-    and input with most of the lines ships one row per task.
+    qty x unit_price.
     """
     return (
-        rank_amendments(amendments)
-        .where(F.col("rn") == 1)
+        top_amendment_lines(amendments)
         .select(
             *GROUP,
             "amendment_no",

@@ -73,3 +73,29 @@ def test_inside_balances_are_never_negative_for_positive_totals_and_prices(base)
     )
     assert bad.count() == 0
     assert link_rows.where((F.col("adjusted_total") > 0) & (F.col("effective_price") > 0)).count() > 0
+
+
+def test_rank_numbers_each_group_without_gaps_across_blocks(spark, base):
+    from sitecost.operators.amendments import rank_amendments
+
+    lines = base.amendment_lines
+    # One made-up hot group: every line copied into a single contract and input.
+    hot = lines.withColumn("company_id", F.lit(999)).withColumn("contract_id", F.lit(1).cast("bigint")).withColumn(
+        "input_code", F.lit("HOT")
+    )
+    ranked = rank_amendments(lines.unionByName(hot), partitions=7)
+    per_group = ranked.groupBy("company_id", "contract_id", "input_code").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rn").alias("lo"), F.max("rn").alias("hi"),
+        F.count_distinct("rn").alias("d"),
+    )
+    assert per_group.where((F.col("lo") != 1) | (F.col("hi") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
+    # The order matches the window definition of newest first.
+    from pyspark.sql import Window
+    from sitecost.operators.amendments import GROUP, newest_first
+
+    w = Window.partitionBy(*GROUP).orderBy(*newest_first())
+    want = lines.unionByName(hot).withColumn("rn", F.row_number().over(w))
+    # Lines tied on every ordering column may take their numbers in any order,
+    # so compare on the ordering columns and rn only.
+    cols = GROUP + ["amendment_no", "item_no", "qty", "unit_price", "contract_value", "amendment_value", "rn"]
+    assert rows(ranked.select(*cols)) == rows(want.select(*cols))
