@@ -140,3 +140,75 @@ def link_amount_gaps(items: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("gap", F.col("item_value") - F.col("linked_amount"))
         .where(F.col("gap").isNull() | (F.col("gap") != 0))
     )
+
+
+def uncovered_items(
+    items: DataFrame,
+    links: DataFrame,
+    catalog: DataFrame,
+    contracts: DataFrame,
+    companies=None,
+    sites=None,
+) -> DataFrame:
+    """Billable items that appear in neither cost report, with the reason.
+
+    An item is in the inside report when one of its links has a non-zero
+    amount, a catalogued plan input and a site in ``sites``. It is in the
+    outside report when it has no link or a link without a site, and its
+    contract header is at one of ``sites`` (so an item can be in both). Every
+    other billable item is returned: the billable items of ``companies`` are
+    exactly those of the two reports plus these. ``sites=None`` accepts any
+    non-NULL site. Reasons, first match:
+
+    * ``no_contract_header``: unlinked (or with a site-less link) and no header
+    * ``contract_site_out_of_scope``: unlinked (or with a site-less link) and a header elsewhere
+    * ``links_out_of_scope``: every link has a site, none in scope
+    * ``links_zero_or_uncatalogued``: links in scope, all zero or uncatalogued
+    """
+
+    def in_scope(c):
+        return c.isNotNull() if sites is None else F.coalesce(c.isin(list(sites)), F.lit(False))
+
+    described = catalog.where(F.col("description").isNotNull()).select(
+        F.col("input_code").alias("plan_input_code"), F.lit(True).alias("catalogued")
+    )
+    site = F.col("site_id")
+    live = in_scope(site) & F.coalesce(F.col("amount") != 0, F.lit(False)) & F.col("catalogued").isNotNull()
+    stats = (
+        links.join(described, "plan_input_code", "left")
+        .groupBy(*IK)
+        .agg(
+            F.count(F.lit(1)).alias("n_links"),
+            F.count(site).alias("n_sited"),
+            F.count(F.when(in_scope(site), 1)).alias("n_in_scope"),
+            F.count(F.when(live, 1)).alias("n_live"),
+        )
+    )
+    headers = contracts.select(*CK, F.col("site_id").alias("contract_site_id"), F.lit(True).alias("has_header"))
+    billable = items.where(F.coalesce((F.col("qty") != 0) & (F.col("unit_price") != 0), F.lit(False)))
+    if companies is not None:
+        billable = billable.where(F.col("company_id").isin(list(companies)))
+    def n(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    unlinked_style = (n("n_links") == 0) | (n("n_links") > n("n_sited"))
+    not_inside = n("n_live") == 0
+    reason = (
+        F.when(not_inside & unlinked_style & F.col("has_header").isNull(), F.lit("no_contract_header"))
+        .when(not_inside & unlinked_style & ~in_scope(F.col("contract_site_id")), F.lit("contract_site_out_of_scope"))
+        .when(not_inside & ~unlinked_style & (n("n_in_scope") == 0), F.lit("links_out_of_scope"))
+        .when(not_inside & ~unlinked_style, F.lit("links_zero_or_uncatalogued"))
+    )
+    return (
+        billable.join(stats, IK, "left")
+        .join(headers, CK, "left")
+        .withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select(
+            *IK,
+            "input_code",
+            line_value("qty", "unit_price").alias("item_value"),
+            n("n_links").alias("n_links"),
+            "reason",
+        )
+    )

@@ -334,6 +334,18 @@ def link_amount_gaps(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def uncovered_items(
+    spark: SparkSession, path: str, companies: Companies = it.DEFAULT_COMPANIES, sites: Sites = it.DEFAULT_SITES
+) -> DataFrame:
+    """Billable items of ``companies`` that neither cost report shows for ``sites``, with the reason."""
+    t = Tables.load(spark, path)
+    return shape(
+        qa.uncovered_items(t.contract_items, t.plan_links, t.input_catalog, t.contracts, companies, sites),
+        "company_id int, contract_id bigint, item_no int, input_code string, item_value decimal(37,14), "
+        "n_links bigint, reason string",
+    )
+
+
 # --- report stages ----------------------------------------------------------------
 
 STAGE_KEY = "company_id int, contract_id bigint, item_no int, input_code string"

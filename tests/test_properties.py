@@ -99,3 +99,19 @@ def test_rank_numbers_each_group_without_gaps_across_blocks(spark, base):
     # so compare on the ordering columns and rn only.
     cols = GROUP + ["amendment_no", "item_no", "qty", "unit_price", "contract_value", "amendment_value", "rn"]
     assert rows(ranked.select(*cols)) == rows(want.select(*cols))
+
+
+def test_billable_items_split_into_inside_outside_and_uncovered(base):
+    from sitecost.operators.items import billable_items
+    from sitecost.operators.quality import uncovered_items
+
+    key = ["company_id", "contract_id", "item_no"]
+    inside = {tuple(r) for r in reports.inside_report(base).select(*key).collect()}
+    outside = {tuple(r) for r in reports.outside_report(base).select(*key).collect()}
+    uncovered = uncovered_items(
+        base.contract_items, base.plan_links, base.input_catalog, base.contracts, [44], ["60100", "O4120"]
+    )
+    lost = {tuple(r) for r in uncovered.select(*key).collect()}
+    billable = {tuple(r) for r in billable_items(base.contract_items, [44]).select(*key).collect()}
+    assert not (lost & (inside | outside))
+    assert inside | outside | lost == billable
