@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecost.functions.numeric import line_value, round_money, weighted_price, zero_if_null
-from sitecost.operators.measurements import APPROVED, HEADER_KEY, ITEM_INPUT, approved_headers, approved_rows
+from sitecost.operators.measurements import HEADER_KEY, ITEM_INPUT, approved_headers, approved_rows
 from sitecost.operators.measurements import executed_qty as approved_executed_qty
 from sitecost.operators.measurements import with_header_status
 from sitecost.operators.items import nonzero

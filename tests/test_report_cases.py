@@ -7,7 +7,6 @@ price y in its own approved measurement plus a progress record of quantity x
 in it. The expected figures were worked out by hand from the formulas.
 """
 
-from decimal import Decimal
 
 import pytest
 
