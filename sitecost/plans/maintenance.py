@@ -237,6 +237,9 @@ def report_incremental_upsert(
     version = unchanged stored rows + recomputed rows. The version becomes
     current only once its files and its log entry are committed, so a failed
     run leaves the previous version current. Returns the current report.
+
+    ``state`` should be given explicitly when successive snapshots of the
+    ledger live in different folders; by default it is keyed by ``path``.
     """
     state = state or work_dir(spark, "report_incremental_upsert", path)
     tables = Tables.load(spark, path)
