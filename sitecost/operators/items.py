@@ -115,20 +115,35 @@ def plan_input_count(items: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def without_sited_links(items: DataFrame, links: DataFrame, link_columns: list[str]) -> DataFrame:
+    """Items paired with their site-less links, plus items with no link at all.
+
+    This equals left-joining every link and keeping rows whose link site is
+    NULL, but only the few site-less links carry their columns through a
+    shuffle; the full link table is reduced to distinct item keys for the
+    anti-join.
+    """
+    siteless = links.where(F.col("site_id").isNull()).select(*IK, *link_columns)
+    with_siteless = items.join(siteless, IK, "inner")
+    linked = links.select(*IK).distinct()
+    no_links = items.join(linked, IK, "left_anti").select(
+        *items.columns, *[F.lit(None).cast(links.schema[c].dataType).alias(c) for c in link_columns]
+    )
+    return with_siteless.unionByName(no_links)
+
+
 def unlinked_items(
     items: DataFrame, links: DataFrame, companies: Sequence[int] | None = DEFAULT_COMPANIES
 ) -> DataFrame:
     """Billable items with no sited link: one row per NULL-site link, or one if unlinked.
 
-    This is the left-join-then-NULL-test selection the outside report uses, not
-    an anti-join: an item whose only links have no site still counts as unlinked,
-    once per such link.
+    This is how the outside report selects items, not a plain anti-join: an
+    item whose links include site-less ones is outside the plan once per such
+    link, even if it also has sited links.
     """
     billable = billable_items(items, companies)
-    return (
-        billable.join(links.select(*IK, "site_id", "plan_input_code"), IK, "left")
-        .where(F.col("site_id").isNull())
-        .select(*IK, "input_code", "plan_input_code")
+    return without_sited_links(billable, links, ["site_id", "plan_input_code"]).select(
+        *IK, "input_code", "plan_input_code"
     )
 
 

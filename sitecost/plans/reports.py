@@ -33,6 +33,7 @@ from sitecost.operators.items import (
     in_companies,
     nonzero,
     plan_inputs_per_site,
+    without_sited_links,
 )
 from sitecost.operators.measurements import (
     APPROVED,
@@ -283,12 +284,13 @@ def outside_rows(
         )
         .join(headers, CK, "inner")
     )
-    # Left join to every link, then keep NULL sites: an item whose only links
-    # have no site is still outside the plan, once per such link.
-    links = in_companies(t.plan_links, companies).select(
-        *IK, "site_id", "plan_input_code", "plan_product", "plan_contract", "plan_item", "plan_service"
+    # Items with no link, or once per site-less link: an item with site-less
+    # links is outside the plan even when it also has sited links.
+    unlinked = without_sited_links(
+        items,
+        in_companies(t.plan_links, companies),
+        ["site_id", "plan_input_code", "plan_product", "plan_contract", "plan_item", "plan_service"],
     )
-    unlinked = items.join(links, IK, "left").where(F.col("site_id").isNull())
 
     measurements = in_companies(t.measurements, companies)
     prices = average_price_by_status(in_companies(t.measurement_items, companies), measurements).select(

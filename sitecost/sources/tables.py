@@ -31,8 +31,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` with its declared schema."""
-    return conform(spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)), name)
+    """Read table ``name`` from ``root`` with its declared schema.
+
+    The reader applies the schema itself (columns, order and types), so no
+    further projection is needed.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 @dataclass
