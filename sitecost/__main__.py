@@ -16,6 +16,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from sitecost.plans import jobs, maintenance, streams
+from sitecost.session import fit_partitions
 
 MODULES = (jobs, maintenance, streams)
 
@@ -38,6 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the result (Parquet)")
     parser.add_argument("--companies", help="comma-separated company ids, for jobs that take them")
     parser.add_argument("--sites", help="comma-separated site codes, for jobs that take them")
+    parser.add_argument(
+        "--fit-partitions",
+        action="store_true",
+        help="size shuffle and scan partitions from the ledger's size on storage before running",
+    )
     args = parser.parse_args(argv)
 
     fn = known[args.job]
@@ -48,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.sites and "sites" in params:
         kwargs["sites"] = args.sites.split(",")
     spark = SparkSession.builder.appName(f"sitecost-{args.job}").getOrCreate()
+    if args.fit_partitions:
+        fit_partitions(spark, args.ledger)
     fn(spark, args.ledger, **kwargs).write.mode("overwrite").parquet(args.output)
 
 

@@ -3,11 +3,16 @@
 The jobs never change session settings themselves. ``recommended_settings``
 lists what a cluster session should carry; ``build_session`` applies them to
 a builder for convenience (values already set by spark-submit win, since a
-builder only fills options it is given).
+builder only fills options it is given). ``partition_settings`` sizes shuffle
+and scan partitions from the ledger's size on storage; ``fit_partitions``
+applies them to a session, as the command-line runner does with
+``--fit-partitions``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -41,3 +46,49 @@ def build_session(app_name: str = "sitecost", checkpoint_dir: str | None = None,
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
+
+
+# Bytes of shuffled rows per reduce task the sizing aims at; adaptive execution
+# coalesces smaller neighbours up to the advisory size at run time.
+TARGET_SHUFFLE_BYTES = 128 * 1024 * 1024
+# Parquet is compressed and columnar; rows in a shuffle take several times
+# their size on disk.
+SHUFFLE_EXPANSION = 3
+# Scan splits: larger than Spark's 128 MB default so a 100 TB ledger does not
+# start a million scan tasks, small enough to decode within executor memory.
+SCAN_SPLIT_BYTES = 512 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+
+
+def partition_settings(input_bytes: int, target_bytes: int = TARGET_SHUFFLE_BYTES) -> dict[str, str]:
+    """Shuffle and scan partition sizes for jobs over a ledger of ``input_bytes`` on storage.
+
+    The largest shuffle of the reports carries the measurement lines, which are
+    most of the ledger, so the initial shuffle partition count is sized for the
+    whole ledger after expansion. Adaptive execution then merges partitions of
+    smaller stages, so over-sizing costs little and under-sizing spills.
+    """
+    shuffled = max(int(input_bytes), 0) * SHUFFLE_EXPANSION
+    partitions = max(MIN_SHUFFLE_PARTITIONS, math.ceil(shuffled / target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
+    }
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hadoop_path).getLength())
+
+
+def fit_partitions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Apply ``partition_settings`` for the ledger at ``path`` to the session; returns them."""
+    settings = partition_settings(stored_bytes(spark, path))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
