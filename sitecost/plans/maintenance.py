@@ -7,17 +7,18 @@ tasks it ran, and a job that dies leaves the previous output in place.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitecost.operators.items import DEFAULT_COMPANIES, DEFAULT_SITES
+from sitecost.operators.items import DEFAULT_COMPANIES, DEFAULT_SITES, in_companies
 from sitecost.plans import reports
 from sitecost.plans.storage import read_or_none, work_dir
 from sitecost.sources.schemas import CK, KEY_COLUMNS, SCHEMAS, TABLE_NAMES
-from sitecost.sources.tables import Tables, read_table
+from sitecost.sources.tables import Tables, read_table, table_path
 
 COUNT_SCHEMA = "table_name string, rows_read bigint, rows_accepted bigint, rows_rejected bigint"
 
@@ -138,6 +139,34 @@ def company_batches(sizes: list[tuple[int, int]], max_rows: int) -> list[list[in
     return batches
 
 
+def company_snapshot(spark: SparkSession, tables: Tables, folder: str, companies: Sequence[int]) -> Tables:
+    """The rows of ``companies`` copied once under ``folder``, partitioned by company.
+
+    Without a company layout, every job that filters on a few companies still
+    scans the whole ledger; reading the copy lists and reads only those
+    companies' directories. Each set of companies gets its own subfolder and
+    ``_complete`` is written last, so a resumed run reuses a finished copy and
+    rewrites an interrupted one. All jobs of a run read the same snapshot even
+    if the source changes meanwhile. The catalog is not keyed by company and is
+    read from the source.
+    """
+    wanted = sorted(set(companies))
+    key = hashlib.sha256(",".join(map(str, wanted)).encode()).hexdigest()[:16]
+    base = f"{folder}/{key}"
+    keyed = [n for n in TABLE_NAMES if n != "input_catalog"]
+    if read_or_none(spark, f"{base}/_complete", DONE_SCHEMA) is None:
+        for name in keyed:
+            (
+                in_companies(tables.get(name), wanted)
+                .write.mode("overwrite")
+                .partitionBy("company_id")
+                .parquet(table_path(base, name))
+            )
+        spark.createDataFrame([(c,) for c in wanted], DONE_SCHEMA).write.mode("overwrite").parquet(f"{base}/_complete")
+    frames = {name: spark.read.parquet(table_path(base, name)) for name in keyed}
+    return Tables.of(spark, input_catalog=tables.input_catalog, **frames)
+
+
 def report_refresh_by_company(
     spark: SparkSession,
     path: str,
@@ -147,13 +176,15 @@ def report_refresh_by_company(
 ) -> DataFrame:
     """Rebuild both reports for every company at all its sites, one partition per company.
 
-    Companies are packed into jobs of at most ``max_items_per_job`` contract
-    items. Each job replaces only its companies' partitions of
-    ``<out>/report`` (dynamic partition overwrite) and then appends them to
-    ``<out>/done``. A run that stops part-way resumes with the companies not
-    yet done; a job interrupted between its write and its mark is simply
-    rebuilt. Only the per-company item counts (one row per company) reach the
-    driver.
+    Companies not yet done are packed into jobs of at most
+    ``max_items_per_job`` contract items. Each job replaces only its
+    companies' partitions of ``<out>/report`` (dynamic partition overwrite)
+    and then appends them to ``<out>/done``. A run that stops part-way resumes
+    with the companies not yet done; a job interrupted between its write and
+    its mark is simply rebuilt. When there is more than one job, the ledger is
+    first copied by company (``company_snapshot``) so each job reads only its
+    own companies' rows rather than the whole ledger. Only the per-company item
+    counts (one row per company) reach the driver.
     """
     out = out or work_dir(spark, "report_refresh_by_company", path)
     tables = Tables.load(spark, path)
@@ -163,18 +194,18 @@ def report_refresh_by_company(
     sizes = [(r[0], r[1]) for r in counts.where(F.col("company_id").isNotNull()).collect()]
     done_df = read_or_none(spark, f"{out}/done", DONE_SCHEMA)
     done = set() if done_df is None else {r[0] for r in done_df.distinct().collect()}
-    for batch in company_batches(sizes, max_items_per_job):
-        pending = [c for c in batch if c not in done]
-        if not pending:
-            continue
-        report = reports.combined_cost_report(tables, pending, reports.COMPANY_SITES)
+    batches = company_batches([(c, n) for c, n in sizes if c not in done], max_items_per_job)
+    if len(batches) > 1:
+        tables = company_snapshot(spark, tables, f"{out}/snapshot", [c for b in batches for c in b])
+    for batch in batches:
+        report = reports.combined_cost_report(tables, batch, reports.COMPANY_SITES)
         (
             report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("company_id")
             .parquet(f"{out}/report")
         )
-        marks = spark.createDataFrame([(c,) for c in pending], DONE_SCHEMA)
+        marks = spark.createDataFrame([(c,) for c in batch], DONE_SCHEMA)
         marks.write.mode("append").parquet(f"{out}/done")
     stored = read_or_none(spark, f"{out}/report")
     if stored is None:

@@ -1,6 +1,7 @@
 """Writing jobs: resumable per-company refresh and incremental upsert."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -72,3 +73,21 @@ def test_company_batches_never_split_a_company():
     sizes = [(1, 10), (2, 5), (3, 100), (4, 1), (5, 1)]
     assert maintenance.company_batches(sizes, 20) == [[1, 2], [3], [4, 5]]
     assert maintenance.company_batches([], 20) == []
+
+
+def test_refresh_jobs_read_a_company_snapshot(spark, tmp_path):
+    out = str(tmp_path / "refresh")
+    tables = Tables.load(spark, small())
+    got = maintenance.report_refresh_by_company(spark, small(), out, companies=[44, 5, 7], max_items_per_job=1)
+    want = reports.combined_cost_report(tables, [44, 5, 7], reports.COMPANY_SITES)
+    assert rows(got) == rows(want), diff(rows(got), rows(want))
+    (snapshot,) = os.listdir(f"{out}/snapshot")
+    staged = spark.read.parquet(table_path(f"{out}/snapshot/{snapshot}", "measurement_items"))
+    assert sorted(r[0] for r in staged.select("company_id").distinct().collect()) == [5, 7, 44]
+    # A job over one company lists only that company's folder of the snapshot.
+    snap = maintenance.company_snapshot(spark, tables, f"{out}/snapshot", [44, 5, 7])
+    scan = snap.measurement_items.where(F.col("company_id") == 5)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(company_id#\d+\), \(company_id#\d+ = 5\)\]", scan), scan
+    assert rows(snap.measurement_items.where(F.col("company_id") == 5)) == rows(
+        tables.measurement_items.where(F.col("company_id") == 5)
+    )
