@@ -213,15 +213,17 @@ def inside_rows(
         F.col("site_id").alias("contract_site_id"),
     )
     # Joins sharing a key run back to back, so the rows are shuffled once per
-    # key: item, item and site, contract and site, then item and input code.
+    # key: item, item and site, item and input code, then contract and site.
+    # The header join filters nothing and brings the widest columns (subject,
+    # notes of several KB), so it comes last and they cross one shuffle only.
     rows = (
         items.join(_purchase_input_types(t), "input_code", "left")
         .join(links, IK, "inner")
         .join(plan_inputs_per_site(all_links), IK + ["site_id"], "left")
-        .join(headers, CK + ["site_id"], "left")
         .join(avg, ITEM_INPUT, "left")
         .join(executed, ITEM_INPUT, "left")
         .join(latest, ITEM_INPUT, "left")
+        .join(headers, CK + ["site_id"], "left")
     )
     measured = inside_measures(rows, qty_tolerance, value_tolerance, amended_status)
     return _labels(measured, INSIDE_TAG)
