@@ -257,22 +257,17 @@ def outside_rows(
 ) -> DataFrame:
     """Outside-report rows with every intermediate column still attached."""
     t = tables
-    headers = at_sites(
-        in_companies(t.contracts, companies).select(
-            *CK,
-            F.col("site_id").alias("contract_site_id"),
-            "subject",
-            "stage",
-            F.col("status").alias("contract_status"),
-            "situation",
-            "notes",
-        ),
-        "contract_site_id",
-        sites,
-        in_companies(t.contracts, companies),
+    contracts = in_companies(t.contracts, companies)
+    scope = at_sites(
+        contracts.select(*CK, F.col("site_id").alias("contract_site_id")), "contract_site_id", sites, contracts
     )
-    # The header join and the site filter come first: they are inner in effect
-    # and shrink the items before the heavier joins.
+    # The wide header text (subject, notes of several KB) joins last, after
+    # the shuffles of the item rows, so it crosses one shuffle only.
+    details = contracts.select(
+        *CK, "subject", "stage", F.col("status").alias("contract_status"), "situation", "notes"
+    )
+    # The site scope comes first: it is inner in effect and shrinks the items
+    # before the heavier joins.
     items = (
         billable_items(t.contract_items, companies)
         .select(
@@ -284,7 +279,7 @@ def outside_rows(
             "qty",
             "unit_price",
         )
-        .join(headers, CK, "inner")
+        .join(scope, CK, "inner")
     )
     # Items with no link, or once per site-less link: an item with site-less
     # links is outside the plan even when it also has sited links.
@@ -307,6 +302,7 @@ def outside_rows(
         .join(latest, ITEM_INPUT, "left")
         .join(prices, ITEM_INPUT, "left")
         .join(executed, ITEM_INPUT, "left")
+        .join(details, CK, "inner")
     )
     measured = outside_measures(rows).withColumn("plan_input_description", F.col("plan_input_code"))
     return _labels(measured, OUTSIDE_TAG)
