@@ -163,7 +163,9 @@ def company_snapshot(spark: SparkSession, tables: Tables, folder: str, companies
                 .parquet(table_path(base, name))
             )
         spark.createDataFrame([(c,) for c in wanted], DONE_SCHEMA).write.mode("overwrite").parquet(f"{base}/_complete")
-    frames = {name: spark.read.parquet(table_path(base, name)) for name in keyed}
+    # The declared schema also reads a table none of the companies has rows in,
+    # which a partitioned write leaves without data files.
+    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)) for name in keyed}
     return Tables.of(spark, input_catalog=tables.input_catalog, **frames)
 
 

@@ -91,3 +91,13 @@ def test_refresh_jobs_read_a_company_snapshot(spark, tmp_path):
     assert rows(snap.measurement_items.where(F.col("company_id") == 5)) == rows(
         tables.measurement_items.where(F.col("company_id") == 5)
     )
+
+
+def test_snapshot_of_companies_without_rows_in_a_table(spark, tmp_path):
+    tables = Tables.load(spark, small())
+    no_amendments = tables.with_frames(amendment_lines=tables.amendment_lines.where(F.lit(False)))
+    snap = maintenance.company_snapshot(spark, no_amendments, str(tmp_path / "snapshot"), [44])
+    assert snap.amendment_lines.count() == 0
+    got = reports.combined_cost_report(snap, [44], reports.COMPANY_SITES)
+    want = reports.combined_cost_report(no_amendments, [44], reports.COMPANY_SITES)
+    assert rows(got) == rows(want), diff(rows(got), rows(want))
