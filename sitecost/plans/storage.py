@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Bumped when the layout of anything a job stores changes, so old state is not reused.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -18,7 +18,7 @@ Exactly-once results come from two pieces:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitecost.functions.numeric import line_value, round_money, weighted_price
@@ -121,19 +121,30 @@ def stream_daily_recorded_value(
     return current(spark, out, ["company_id", "day"])
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of the whole row, as 32 bytes: equal exactly when the rows are equal, NULLs included.
+
+    The row is rendered as JSON with field names, so NULL and non-NULL fields
+    never collide and every value of a column type renders one way.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+
+
 def stream_dedup_measurement_lines(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger=None
 ) -> DataFrame:
     """Append every distinct arriving measurement line once to the clean table at ``out``.
 
-    ``dropDuplicates`` over all columns remembers every row value seen (no
-    watermark, since a repeat may arrive any time later); the file sink's
-    commit log makes the appends exactly-once across restarts.
+    A repeat may arrive any time later, so no watermark bounds the state: it
+    remembers every distinct row seen. It keeps each row's 32-byte digest
+    rather than the row itself, which keeps the state store a fraction of the
+    ledger's size; the file sink's commit log makes the appends exactly-once
+    across restarts.
     """
     lines = arriving(spark, source, MEASUREMENT_ITEMS, max_files_per_trigger)
+    distinct = lines.withColumn("_digest", row_digest(lines)).dropDuplicates(["_digest"]).drop("_digest")
     query = (
-        lines.dropDuplicates()
-        .writeStream.outputMode("append")
+        distinct.writeStream.outputMode("append")
         .format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)

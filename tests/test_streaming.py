@@ -87,3 +87,15 @@ def test_dedup_stream_keeps_each_row_once(spark, landed, tmp_path):
     result = ledgers.stream_dedup_measurement_lines(spark, source, out, ckpt, max_files_per_trigger=1)
     table = read_table(spark, root, "measurement_items")
     assert rows(result, table.columns) == rows(table.distinct(), table.columns)
+
+
+def test_row_digest_separates_exactly_the_distinct_rows(spark):
+    for folder in ("odd", "sf0.01"):
+        lines = read_table(spark, os.path.join(data_root(), folder), "measurement_items")
+        digests = lines.select(ledgers.row_digest(lines).alias("d"))
+        assert digests.distinct().count() == lines.distinct().count()
+
+
+def test_row_digest_tells_where_a_null_sits(spark):
+    df = spark.createDataFrame([(None, "x"), ("x", None), (None, None), (None, None)], "a string, b string")
+    assert df.select(ledgers.row_digest(df).alias("d")).distinct().count() == 3
