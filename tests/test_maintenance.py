@@ -101,3 +101,23 @@ def test_snapshot_of_companies_without_rows_in_a_table(spark, tmp_path):
     got = reports.combined_cost_report(snap, [44], reports.COMPANY_SITES)
     want = reports.combined_cost_report(no_amendments, [44], reports.COMPANY_SITES)
     assert rows(got) == rows(want), diff(rows(got), rows(want))
+
+
+def test_finished_snapshot_is_reused(spark, tmp_path):
+    tables = Tables.load(spark, small())
+    folder = str(tmp_path / "snapshot")
+    maintenance.company_snapshot(spark, tables, folder, [5])
+    (key,) = os.listdir(folder)
+    written = {
+        f: os.path.getmtime(os.path.join(d, f))
+        for d, _, files in os.walk(os.path.join(folder, key))
+        for f in files
+    }
+    again = maintenance.company_snapshot(spark, tables, folder, [5])
+    rewritten = {
+        f: os.path.getmtime(os.path.join(d, f))
+        for d, _, files in os.walk(os.path.join(folder, key))
+        for f in files
+    }
+    assert written == rewritten
+    assert rows(again.contract_items) == rows(tables.contract_items.where(F.col("company_id") == 5))
