@@ -14,15 +14,21 @@ Exactly-once results come from two pieces:
 * aggregates are written by ``foreachBatch`` into ``<out>/changes/batch_id=N``,
   overwriting that folder, so a batch replayed after a failure replaces its
   own earlier attempt. The current result is the newest row per key.
+
+Every ``compact_every`` batches the changes are folded into one versioned copy
+of the current rows, so reading the result costs the number of keys plus the
+batches since, not the whole history of the stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitecost.functions.numeric import line_value, round_money, weighted_price
 from sitecost.operators.measurements import HEADER_KEY, ITEM_INPUT, approved_headers
+from sitecost.plans.storage import read_or_none
 from sitecost.sources.schemas import MEASUREMENT_ITEMS, PROGRESS_RECORDS
 
 
@@ -63,11 +69,59 @@ def run_update_stream(aggregated: DataFrame, out: str, checkpoint: str, once: bo
     return query
 
 
-def current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest written row of every key: the result table of an update stream."""
+COMPACT_EVERY = 10
+COMPACTED_LOG = T.StructType([T.StructField("version", T.LongType())])
+
+
+def _compacted_version(spark: SparkSession, out: str) -> int | None:
+    """The newest batch id folded into a finished compacted copy, if any."""
+    log = read_or_none(spark, f"{out}/compacted_log", COMPACTED_LOG)
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def _latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """Newest row per key, with the batch_id that wrote it.
+
+    Reads the newest compacted copy plus only the change batches written after
+    it (``batch_id`` is the folder partition, so older folders are pruned).
+    """
     changes = spark.read.parquet(f"{out}/changes")
+    version = _compacted_version(spark, out)
+    if version is not None:
+        base = spark.read.parquet(f"{out}/compacted/v={version}")
+        changes = base.unionByName(changes.where(F.col("batch_id") > version).select(*base.columns))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    return changes.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def compact(spark: SparkSession, out: str, keys: list[str], every: int = COMPACT_EVERY) -> int | None:
+    """Fold the change batches into one copy of the current rows once ``every`` batches piled up.
+
+    Without it, reading the current result costs the whole history of
+    changes. The copy for version N holds the newest row per key through
+    batch N; it counts only once its log entry is written, so an interrupted
+    compaction is simply redone. Returns the version now current, if any.
+    """
+    version = _compacted_version(spark, out)
+    changes = read_or_none(spark, f"{out}/changes")
+    if changes is None:
+        return version
+    newest = changes.agg(F.max("batch_id")).first()[0]
+    if newest is None or newest - (-1 if version is None else version) < every:
+        return version
+    (
+        _latest_rows(spark, out, keys)
+        .where(F.col("batch_id") <= newest)
+        .write.mode("overwrite")
+        .parquet(f"{out}/compacted/v={newest}")
+    )
+    spark.createDataFrame([(newest,)], COMPACTED_LOG).write.mode("append").parquet(f"{out}/compacted_log")
+    return newest
+
+
+def current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The newest written row of every key: the result table of an update stream."""
+    return _latest_rows(spark, out, keys).drop("batch_id")
 
 
 def average_price_state(lines: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -95,29 +149,35 @@ def daily_value_state(lines: DataFrame) -> DataFrame:
 
 
 def stream_average_price_approved(
-    spark: SparkSession, source: str, measurements: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None
+    spark: SparkSession, source: str, measurements: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Maintain the approved average price per item and input from arriving measurement lines."""
     lines = arriving(spark, source, MEASUREMENT_ITEMS, max_files_per_trigger)
     run_update_stream(average_price_state(lines, measurements), out, checkpoint)
+    compact(spark, out, ITEM_INPUT, compact_every)
     return current(spark, out, ITEM_INPUT)
 
 
 def stream_executed_qty(
-    spark: SparkSession, source: str, measurements: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None
+    spark: SparkSession, source: str, measurements: DataFrame, out: str, checkpoint: str, max_files_per_trigger=None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Maintain the approved executed quantity per item and input from arriving progress records."""
     progress = arriving(spark, source, PROGRESS_RECORDS, max_files_per_trigger)
     run_update_stream(executed_qty_state(progress, measurements), out, checkpoint)
+    compact(spark, out, ITEM_INPUT, compact_every)
     return current(spark, out, ITEM_INPUT)
 
 
 def stream_daily_recorded_value(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger=None
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger=None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Maintain the measured value recorded per company and day, late lines included."""
     lines = arriving(spark, source, MEASUREMENT_ITEMS, max_files_per_trigger)
     run_update_stream(daily_value_state(lines), out, checkpoint)
+    compact(spark, out, ["company_id", "day"], compact_every)
     return current(spark, out, ["company_id", "day"])
 
 

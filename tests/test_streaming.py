@@ -99,3 +99,35 @@ def test_row_digest_separates_exactly_the_distinct_rows(spark):
 def test_row_digest_tells_where_a_null_sits(spark):
     df = spark.createDataFrame([(None, "x"), ("x", None), (None, None), (None, None)], "a string, b string")
     assert df.select(ledgers.row_digest(df).alias("d")).distinct().count() == 3
+
+
+def test_compacted_result_equals_the_batch_result(spark, tmp_path):
+    root = os.path.join(data_root(), "odd")
+    table = pq.read_table(table_path(root, "progress_records"))
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    parts = [[j for j in range(table.num_rows) if j % PARTS == i] for i in range(PARTS)]
+    headers = read_table(spark, root, "measurements")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    source = str(folder / "*.parquet")
+
+    pq.write_table(table.take(parts[0]), folder / "part-0.parquet")
+    ledgers.stream_executed_qty(spark, source, headers, out, ckpt, max_files_per_trigger=1, compact_every=2)
+    for i in range(1, PARTS):
+        pq.write_table(table.take(parts[i]), folder / f"part-{i}.parquet")
+    result = ledgers.stream_executed_qty(spark, source, headers, out, ckpt, max_files_per_trigger=1, compact_every=2)
+
+    versions = sorted(r[0] for r in spark.read.parquet(f"{out}/compacted_log").collect())
+    assert versions == [PARTS - 1]
+    cols = ms.ITEM_INPUT + ["executed_qty"]
+    want = ms.executed_qty(read_table(spark, root, "progress_records"), headers)
+    assert rows(result, cols) == rows(want, cols), diff(rows(result, cols), rows(want, cols))
+    # One more batch after the compaction is read on top of the compacted copy.
+    extra = table.take(parts[0])
+    pq.write_table(extra, folder / "part-again.parquet")
+    again = ledgers.stream_executed_qty(spark, source, headers, out, ckpt, max_files_per_trigger=1, compact_every=2)
+    doubled = read_table(spark, root, "progress_records").unionByName(
+        spark.read.schema(read_table(spark, root, "progress_records").schema).parquet(str(folder / "part-0.parquet"))
+    )
+    want_again = ms.executed_qty(doubled, headers)
+    assert rows(again, cols) == rows(want_again, cols), diff(rows(again, cols), rows(want_again, cols))
