@@ -19,6 +19,7 @@ from sitecost.operators.measurements import HEADER_KEY, ITEM_INPUT, approved_hea
 from sitecost.operators.measurements import executed_qty as approved_executed_qty
 from sitecost.operators.measurements import with_header_status
 from sitecost.operators.items import nonzero
+from sitecost.operators.running import running_total
 from sitecost.sources.schemas import CK, IK
 
 def zero_money():
@@ -224,22 +225,21 @@ def progress_measurement_reconciliation(lines: DataFrame, progress: DataFrame, m
 def cumulative_item_progress(progress: DataFrame, measurements: DataFrame, items: DataFrame) -> DataFrame:
     """Running approved executed quantity per item through each approved measurement.
 
-    Progress is first summed per item and measurement, so the running-sum
-    window only sees one row per measurement of an item.
+    Progress is first summed per item and measurement; the running sum then
+    spans several tasks when an item has very many measurements.
     """
     per_period = (
         approved_rows(progress, measurements)
         .groupBy(*IK, "measurement_no")
         .agg(F.sum("qty").alias("period_qty"))
     )
-    w = Window.partitionBy(*IK).orderBy("measurement_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     contracted = items.select(*IK, F.col("qty").alias("item_qty"))
     pct = F.when(
         F.col("item_qty").isNotNull() & (F.col("item_qty") != 0),
         F.lit(100.0) * F.col("cumulative_qty").cast("double") / F.col("item_qty").cast("double"),
     )
     return (
-        per_period.withColumn("cumulative_qty", F.sum("period_qty").over(w))
+        running_total(per_period, IK, "measurement_no", "period_qty", "cumulative_qty")
         .join(contracted, IK, "left")
         .select(*IK, "measurement_no", "period_qty", "cumulative_qty", pct.alias("pct_complete"))
     )
