@@ -297,9 +297,13 @@ def report_incremental_upsert(
         )
         kept = spark.read.parquet(f"{state}/v={previous}/report").join(changed, CK, "left_anti")
 
-    scoped = tables.with_frames(
-        **{n: tables.get(n).join(changed, CK, "left_semi") for n in TABLE_NAMES if n != "input_catalog"}
-    )
+    # On the first run every contract is new, so the whole ledger is read as
+    # it is instead of semi-joining every table with the list of all contracts.
+    scoped = tables
+    if kept is not None:
+        scoped = tables.with_frames(
+            **{n: tables.get(n).join(changed, CK, "left_semi") for n in TABLE_NAMES if n != "input_catalog"}
+        )
     fresh = reports.combined_cost_report(scoped, companies, sites)
     new_report = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
     new_report.write.mode("overwrite").parquet(f"{target}/report")
