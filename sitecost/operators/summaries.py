@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecost.functions.numeric import line_value, round_money, weighted_price, zero_if_null
-from sitecost.operators.measurements import HEADER_KEY, ITEM_INPUT, approved_headers, approved_rows
+from sitecost.operators.measurements import APPROVED, HEADER_KEY, ITEM_INPUT, approved_headers, approved_rows
 from sitecost.operators.measurements import executed_qty as approved_executed_qty
 from sitecost.operators.measurements import with_header_status
 from sitecost.operators.items import nonzero
@@ -188,6 +188,28 @@ def measurement_status_overview(measurements: DataFrame, lines: DataFrame) -> Da
     )
 
 
+def pending_measurement_value(measurements: DataFrame, lines: DataFrame, approved: int = APPROVED) -> DataFrame:
+    """Measured work of every measurement header not yet approved.
+
+    One row per header whose status is not ``approved`` (NULL included), with
+    its number of lines and their value (qty x unit price, lines with a NULL
+    factor adding nothing, rounded to cents; 0 for a header without lines).
+    This is the work the cost reports do not price yet. Lines are summed per
+    header key, partially in each map task, before they meet the headers.
+    """
+    pending = measurements.where(~F.col("status").eqNullSafe(F.lit(approved)))
+    per_header = lines.groupBy(*HEADER_KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum(line_value("qty", "unit_price")).alias("value")
+    )
+    return pending.join(per_header, HEADER_KEY, "left").select(
+        *HEADER_KEY,
+        "status",
+        "measured_at",
+        F.coalesce("n_lines", F.lit(0).cast("bigint")).alias("n_lines"),
+        round_money(zero_if_null("value")).alias("measured_value"),
+    )
+
+
 def approx_distinct_inputs_by_company(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct input codes measured per company (HyperLogLog++)."""
     return lines.groupBy("company_id").agg(F.approx_count_distinct("input_code", rsd).alias("distinct_inputs"))

@@ -523,6 +523,16 @@ def measurement_status_overview(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def pending_measurement_value(spark: SparkSession, path: str) -> DataFrame:
+    """Line count and measured value of every measurement header not yet approved."""
+    t = Tables.load(spark, path)
+    return shape(
+        su.pending_measurement_value(t.measurements, t.measurement_items),
+        "company_id int, contract_id bigint, measurement_no int, status int, measured_at timestamp_ntz, "
+        "n_lines bigint, measured_value decimal(38,2)",
+    )
+
+
 def approx_distinct_inputs_by_company(spark: SparkSession, path: str) -> DataFrame:
     """Approximate number of distinct input codes measured per company."""
     t = Tables.load(spark, path)
