@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MARK = "▁"
-# Merges never cross a space or line end that follows another character.
-WORDS = re.compile(" *[^ \n]+| +|\n")
+# Marks that end a word where no piece has them after a letter or digit.
+STOPS = ".,;:!?%&$#*|)"
 # Segmentations of one word that occurrences choose from.
 VARIANTS = 2
-CACHED_WORDS = 300_000
+# Words remembered of each variant; twice as many at most.
+CACHED_WORDS = 200_000
 # Up to this length the agenda is a plain list.
 LONG_WORD = 64
 NEVER = 2**31
@@ -34,12 +36,12 @@ MASKS = 65536
 M64 = 2**64 - 1
 
 
-def load_pieces(model_file: str) -> list[tuple[str, float]]:
+def load_pieces(model_file: str) -> tuple[tuple[str, float], ...]:
     """(piece, score) by id from a merge-type model with byte pieces."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    pieces = tuple((model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()))
     if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece, _ in pieces):
         raise ValueError("this model has pieces that cross word ends")
     if "<0x00>" not in {piece for piece, _ in pieces}:
@@ -47,10 +49,25 @@ def load_pieces(model_file: str) -> list[tuple[str, float]]:
     return pieces
 
 
+class Words(dict):
+    """Remembers the ids of words in one variant, and forgets those long unused."""
+
+    def __init__(self, segmenter: Segmenter, variant: int) -> None:
+        self.segmenter, self.variant = segmenter, variant
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids = self.older.get(word) or self.segmenter.word(word, self.variant)
+        return ids
+
+
 class Segmenter:
     """Encodes and decodes with one vocabulary, dropout rate and seed."""
 
-    def __init__(self, pieces: list[tuple[str, float]], dropout: float, seed: int) -> None:
+    def __init__(self, pieces: tuple[tuple[str, float], ...], dropout: float, seed: int) -> None:
         byte = re.compile(r"<0x([0-9A-F]{2})>")
         found = [byte.fullmatch(piece) for piece, _ in pieces]
         self.bytes_at = {int(m[1], 16): i for i, m in enumerate(found) if m}
@@ -64,7 +81,12 @@ class Segmenter:
         # A candidate comes up once for each pair of neighbours, so a word of n characters has under 2n.
         drawn = np.random.default_rng(seed & M64).random((MASKS, 2 * LONG_WORD)) < dropout
         self.masks = [int.from_bytes(row.tobytes(), "little") for row in np.packbits(drawn, axis=1, bitorder="little")]
-        self.words: dict[tuple[str, int], tuple[int, ...]] = {}
+        # Parts that no merge joins: words with the spaces before them, line ends, and stops after letters.
+        joined = {b for text in self.rank for a, b in zip(text, text[1:]) if a.isalnum()}
+        stops = re.escape("".join(c for c in STOPS if c not in joined))
+        cut = rf" *[^\W_]+(?=[{stops}])|" if stops else ""
+        self.split = re.compile(rf"{cut} *[^ \n]+| +|\n").findall
+        self.variants = [Words(self, variant) for variant in range(VARIANTS if dropout else 1)]
 
     def _skips(self, word: str, variant: int) -> int:
         """A number whose bits tell which of a word's candidates are skipped, in the order they come up."""
@@ -120,39 +142,39 @@ class Segmenter:
                 heappush(agenda, (rank[pair], h, pair))
         return [p for p in part if p is not None]
 
-    def word(self, key: tuple[str, int]) -> tuple[int, ...]:
+    def word(self, word: str, variant: int) -> tuple[int, ...]:
         """The ids of a word in one of its variants."""
         ids: list[int] = []
-        for piece in self._merge(*key):
+        for piece in self._merge(word, variant):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.bytes_at[b] for b in piece.encode())
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        self.words[key] = found = tuple(ids)
-        return found
+        return tuple(ids)
 
     def encode(self, text: str, document: int = 0) -> np.ndarray:
-        """Piece ids; ``document`` and the place in the text choose each word's variant."""
+        """Piece ids. Words take turns at the variants; ``document`` sets which comes first."""
         if not text:
             return np.empty(0, np.int32)
-        words = WORDS.findall(" " + text)
-        if self.dropout:
-            start = np.uint64(xxhash.xxh64_intdigest(str(document), seed=self.seed & M64))
-            mixed = (np.arange(len(words), dtype=np.uint64) + start) * np.uint64(0x9E3779B97F4A7C15)
-            keys = zip(words, ((mixed >> np.uint64(40)) % np.uint64(VARIANTS)).tolist())
-        else:
-            keys = zip(words, [0] * len(words))
-        known, word = self.words.get, self.word
-        return np.fromiter(chain.from_iterable(known(key) or word(key) for key in keys), np.int32)
+        words, count = self.split(" " + text), len(self.variants)
+        first = xxhash.xxh64_intdigest(str(document), seed=self.seed & M64)
+        found: list[tuple[int, ...]] = [()] * len(words)
+        for i in range(count):
+            found[i::count] = map(self.variants[(first + i) % count].__getitem__, words[i::count])
+        return np.fromiter(chain.from_iterable(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` were encoded from."""
         return b"".join(map(self.raw.__getitem__, ids.tolist())).decode()[1:]
 
 
-def encode_documents(docs: DataFrame, pieces: list[tuple[str, float]], dropout: float = 0.1, seed: int = 0) -> DataFrame:
+@lru_cache(maxsize=1)
+def segmenter(pieces: tuple[tuple[str, float], ...], dropout: float, seed: int) -> Segmenter:
+    """A segmenter kept between a Python worker's tasks, with the words it remembers."""
+    return Segmenter(pieces, dropout, seed)
+
+
+def encode_documents(docs: DataFrame, pieces: tuple[tuple[str, float], ...], dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """doc_id, ids, n_pieces and lossless for every row, over whole texts.
 
     ``lossless`` tells that decoding the ids gave the text again. A null text
@@ -163,16 +185,16 @@ def encode_documents(docs: DataFrame, pieces: list[tuple[str, float]], dropout:
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(shared.value, dropout, seed)
+        ready = segmenter(shared.value, dropout, seed)
         for batch in batches:
             # Small slices keep the ids of long texts from piling up.
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
                 ids, same = [], []
                 for document, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    found = None if text is None else segmenter.encode(text, document or 0)
+                    found = None if text is None else ready.encode(text, document or 0)
                     ids.append(found)
-                    same.append(text is None or segmenter.decode(found) == text)
+                    same.append(text is None or ready.decode(found) == text)
                 counts = pa.array([0 if x is None else len(x) for x in ids], pa.int64())
                 columns = [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), counts, pa.array(same, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "ids", "n_pieces", "lossless"])
