@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecost.llm.shared import cut_lineage
+
 # One line in three ends a chunk on average.
 DIVISOR = 3
 LONG_LINE_WORDS = 50
@@ -81,7 +83,8 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
         .where("n > 1 and texts = 1")
         .select("key", "check", "owner")
     )
-    places = rows.select("doc_id", "at", *key).join(repeated, ["key", "check"])
+    # Cutting texts is the costly part, so the repeated places are kept rather than found twice.
+    places = cut_lineage(rows.select("doc_id", "at", *key).join(repeated, ["key", "check"]))
     firsts = places.where("doc_id = owner").groupBy("key", "check").agg(F.min("at").alias("first_at"))
     own = places.where("doc_id = owner").join(firsts, ["key", "check"]).where("at > first_at").select("doc_id", "at")
     gone = places.where("doc_id <> owner").select("doc_id", "at").union(own)
