@@ -27,8 +27,15 @@ def dec(precision: int, scale: int) -> T.DecimalType:
 
 
 def as_decimal(c: ColumnLike, precision: int, scale: int) -> Column:
-    """Cast to DECIMAL(precision, scale); a value that does not fit becomes NULL."""
-    return _col(c).try_cast(dec(precision, scale))
+    """Cast to DECIMAL(precision, scale); a value that does not fit stops the job.
+
+    The check does not depend on the session's ANSI setting: a figure must never
+    turn into NULL because its column is too narrow.
+    """
+    value = _col(c)
+    fits = value.try_cast(dec(precision, scale))
+    message = F.concat(F.lit(f"value does not fit decimal({precision},{scale}): "), value.cast("string"))
+    return F.when(value.isNotNull() & fits.isNull(), F.raise_error(message).cast(dec(precision, scale))).otherwise(fits)
 
 
 def line_value(qty: ColumnLike, price: ColumnLike) -> Column:

@@ -26,42 +26,32 @@ def newest_first() -> list[Column]:
     return [F.col("amendment_no").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
 
 
-def rank_amendments(amendments: DataFrame, partitions: int | None = None) -> DataFrame:
+def rank_amendments(amendments: DataFrame) -> DataFrame:
     """Every amendment line with rn, its 1-based position newest first in its group.
 
-    Numbering is spread over tasks even when one contract and input holds most
-    of the lines: the lines are range-partitioned and sorted on (group, order),
-    so a large group spans several contiguous blocks. Each line's position in
-    its block comes from its row id, and each block's offset is the number of
-    the group's lines in earlier blocks, summed over a table of one row per
-    (group, block). No task ever holds a whole group.
+    A line's position is the number of the group's lines with a higher
+    amendment number, or the same number and a lower item, plus its place among
+    the lines that share both. The first part comes from counts, so no task
+    sorts a whole group, even when one contract and input has most of the lines.
     """
-    order = newest_first()
-    n = partitions or amendments.sparkSession.sparkContext.defaultParallelism
-    ranked = (
-        amendments.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in GROUP], *order)
-        .sortWithinPartitions(*[F.col(c).asc_nulls_last() for c in GROUP], *order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .withColumn("_block", F.shiftright("_row_id", 33))
+    same = GROUP + ["amendment_no", "item_no"]
+    earlier = (
+        Window.partitionBy(*GROUP)
+        .orderBy(F.col("amendment_no").desc_nulls_last(), F.col("item_no").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    blocks = ranked.groupBy(*GROUP, "_block").agg(
-        F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_block_rows")
+    offsets = amendments.groupBy(*same).agg(F.count(F.lit(1)).alias("n")).select(
+        *[F.col(c).alias(f"_k_{c}") for c in same], F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset")
     )
-    earlier = Window.partitionBy(*GROUP).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        *[F.col(c).alias(f"_k_{c}") for c in GROUP],
-        F.col("_block").alias("_k_block"),
-        "_first_id",
-        F.coalesce(F.sum("_block_rows").over(earlier), F.lit(0)).alias("_offset"),
-    )
-    cond = F.col("_block") == F.col("_k_block")
-    for c in GROUP:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-    numbered = ranked.join(offsets, cond, "inner").select(
-        *amendments.columns,
-        (F.col("_row_id") - F.col("_first_id") + F.col("_offset") + 1).cast("int").alias("rn"),
+    match = F.lit(True)
+    for c in same:
+        match = match & F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+    place = F.row_number().over(Window.partitionBy(*same).orderBy(*newest_first()))
+    return (
+        amendments.withColumn("_place", place)
+        .join(offsets, match, "inner")
+        .select(*amendments.columns, (F.col("_offset") + F.col("_place")).cast("int").alias("rn"))
     )
-    return numbered
 
 
 def top_amendment_lines(amendments: DataFrame) -> DataFrame:

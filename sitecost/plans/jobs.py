@@ -373,7 +373,7 @@ def inside_measured_amounts(spark: SparkSession, path: str) -> DataFrame:
     return shape(
         rows,
         LINK_KEY + ", share decimal(18,6), executed_qty decimal(28,6), effective_price decimal(18,8), "
-        "measured_qty decimal(24,12), measured_value decimal(38,2)",
+        "measured_qty decimal(26,12), measured_value decimal(38,2)",
     )
 
 
@@ -382,8 +382,8 @@ def inside_balances(spark: SparkSession, path: str) -> DataFrame:
     rows = stages.inside_link_rows(Tables.load(spark, path))
     return shape(
         rows,
-        LINK_KEY + ", adjusted_total decimal(19,6), effective_price decimal(18,8), measured_qty decimal(24,12), "
-        "balance_qty decimal(25,12), balance_value decimal(38,2)",
+        LINK_KEY + ", adjusted_total decimal(19,6), effective_price decimal(18,8), measured_qty decimal(26,12), "
+        "balance_qty decimal(27,12), balance_value decimal(38,2)",
     )
 
 

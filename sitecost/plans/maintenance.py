@@ -7,7 +7,7 @@ tasks it ran, and a job that dies leaves the previous output in place.
 
 from __future__ import annotations
 
-import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from sitecost.operators.items import DEFAULT_COMPANIES, DEFAULT_SITES, in_companies
 from sitecost.plans import reports
-from sitecost.plans.storage import read_or_none, work_dir
+from sitecost.plans.storage import read_or_none, source_state, work_dir
 from sitecost.sources.schemas import CK, KEY_COLUMNS, SCHEMAS, TABLE_NAMES
 from sitecost.sources.tables import Tables, read_table, table_path
 
@@ -25,6 +25,10 @@ COUNT_SCHEMA = "table_name string, rows_read bigint, rows_accepted bigint, rows_
 
 # --- ingestion ------------------------------------------------------------------
 
+# JSON writes timestamps to the millisecond unless told otherwise. Reading the
+# rows back with ``from_json`` takes the same options.
+QUARANTINE_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def split_complete_keys(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) rows of table ``name``: rejected rows have a NULL key column."""
@@ -42,7 +46,7 @@ def quarantine_rows(rejected: DataFrame, name: str) -> DataFrame:
     return rejected.select(
         F.lit(name).alias("table_name"),
         reason.alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in rejected.columns])).alias("row_json"),
+        F.to_json(F.struct(*[F.col(c) for c in rejected.columns]), QUARANTINE_JSON).alias("row_json"),
     )
 
 
@@ -119,7 +123,10 @@ def deduplicate_ledgers(spark: SparkSession, path: str, out: str | None = None)
 
 # --- per-company refresh ------------------------------------------------------------
 
-DONE_SCHEMA = T.StructType([T.StructField("company_id", T.IntegerType())])
+COMPANIES = T.StructType([T.StructField("company_id", T.IntegerType())])
+DONE_SCHEMA = T.StructType([T.StructField("company_id", T.IntegerType()), T.StructField("run", T.StringType())])
+# Tasks that write one company's rows, so a large company is not one task's work.
+WRITERS_A_COMPANY = 64
 
 
 def company_batches(sizes: list[tuple[int, int]], max_rows: int) -> list[list[int]]:
@@ -139,34 +146,39 @@ def company_batches(sizes: list[tuple[int, int]], max_rows: int) -> list[list[in
     return batches
 
 
-def company_snapshot(spark: SparkSession, tables: Tables, folder: str, companies: Sequence[int]) -> Tables:
-    """The rows of ``companies`` copied once under ``folder``, partitioned by company.
+def company_snapshot(
+    spark: SparkSession, tables: Tables, folder: str, companies: Sequence[int], run: str = "ledger"
+) -> Tables:
+    """The rows of ``companies`` copied once under ``folder``/``run``, partitioned by company.
 
     Without a company layout, every job that filters on a few companies still
     scans the whole ledger; reading the copy lists and reads only those
-    companies' directories. Each set of companies gets its own subfolder and
-    ``_complete`` is written last, so a resumed run reuses a finished copy and
-    rewrites an interrupted one. All jobs of a run read the same snapshot even
-    if the source changes meanwhile. The catalog is not keyed by company and is
-    read from the source.
+    companies' directories. The companies copied are marked last, so a resumed
+    run adds only those that are missing and rewrites an interrupted copy. All
+    jobs of a run read the same copy even if the source changes meanwhile. The
+    catalog is not keyed by company and is copied whole.
     """
-    wanted = sorted(set(companies))
-    key = hashlib.sha256(",".join(map(str, wanted)).encode()).hexdigest()[:16]
-    base = f"{folder}/{key}"
+    base = f"{folder}/{run}"
+    marks = read_or_none(spark, f"{base}/_complete", COMPANIES)
+    copied = set() if marks is None else {r[0] for r in marks.distinct().collect()}
+    missing = sorted(set(companies) - copied)
     keyed = [n for n in TABLE_NAMES if n != "input_catalog"]
-    if read_or_none(spark, f"{base}/_complete", DONE_SCHEMA) is None:
+    if missing:
+        if marks is None:
+            tables.input_catalog.write.mode("overwrite").parquet(table_path(base, "input_catalog"))
         for name in keyed:
             (
-                in_companies(tables.get(name), wanted)
+                in_companies(tables.get(name), missing)
                 .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("company_id")
                 .parquet(table_path(base, name))
             )
-        spark.createDataFrame([(c,) for c in wanted], DONE_SCHEMA).write.mode("overwrite").parquet(f"{base}/_complete")
+        spark.createDataFrame([(c,) for c in missing], COMPANIES).write.mode("append").parquet(f"{base}/_complete")
     # The declared schema also reads a table none of the companies has rows in,
     # which a partitioned write leaves without data files.
-    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)) for name in keyed}
-    return Tables.of(spark, input_catalog=tables.input_catalog, **frames)
+    frames = {name: spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)) for name in TABLE_NAMES}
+    return Tables.of(spark, **frames)
 
 
 def report_refresh_by_company(
@@ -178,41 +190,45 @@ def report_refresh_by_company(
 ) -> DataFrame:
     """Rebuild both reports for every company at all its sites, one partition per company.
 
-    Companies not yet done are packed into jobs of at most
-    ``max_items_per_job`` contract items. Each job replaces only its
-    companies' partitions of ``<out>/report`` (dynamic partition overwrite)
-    and then appends them to ``<out>/done``. A run that stops part-way resumes
-    with the companies not yet done; a job interrupted between its write and
-    its mark is simply rebuilt. When there is more than one job, the ledger is
-    first copied by company (``company_snapshot``) so each job reads only its
-    own companies' rows rather than the whole ledger. Only the per-company item
-    counts (one row per company) reach the driver.
+    A run belongs to one state of the source files: while they stay as they
+    are, a call goes on with the companies not yet done, and once any of them
+    changes, the next call starts a new run and builds every company again. The
+    run's companies are copied first (``company_snapshot``), so all its jobs,
+    resumed ones too, read the same rows, and only their own companies'.
+
+    Companies are packed into jobs of at most ``max_items_per_job`` contract
+    items. Each job replaces its companies' partitions of ``<out>/report/<run>``
+    and then appends them to ``<out>/done``; a job interrupted between the two
+    is simply rebuilt. Only the per-company item counts (one row per company)
+    reach the driver. Returns the report of ``companies``, or of all.
     """
     out = out or work_dir(spark, "report_refresh_by_company", path)
+    sources = [table_path(path, name) for name in TABLE_NAMES]
+    run = source_state(spark, sources)
     tables = Tables.load(spark, path)
     counts = tables.contract_items.groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
-    if companies is not None:
-        counts = counts.where(F.col("company_id").isin(list(companies)))
-    sizes = [(r[0], r[1]) for r in counts.where(F.col("company_id").isNotNull()).collect()]
-    done_df = read_or_none(spark, f"{out}/done", DONE_SCHEMA)
-    done = set() if done_df is None else {r[0] for r in done_df.distinct().collect()}
-    batches = company_batches([(c, n) for c, n in sizes if c not in done], max_items_per_job)
-    if len(batches) > 1:
-        tables = company_snapshot(spark, tables, f"{out}/snapshot", [c for b in batches for c in b])
-    for batch in batches:
+    sizes = [(r[0], r[1]) for r in in_companies(counts, companies).where(F.col("company_id").isNotNull()).collect()]
+    marks = read_or_none(spark, f"{out}/done", DONE_SCHEMA)
+    done = set() if marks is None else {r[0] for r in marks.where(F.col("run") == run).select("company_id").distinct().collect()}
+    waiting = [(c, n) for c, n in sizes if c not in done]
+    if waiting:
+        tables = company_snapshot(spark, tables, f"{out}/snapshot", [c for c, _ in waiting], run)
+        if source_state(spark, sources) != run:
+            raise RuntimeError(f"the ledger under {path} changed while it was copied; start the refresh again")
+    for batch in company_batches(waiting, max_items_per_job):
         report = reports.combined_cost_report(tables, batch, reports.COMPANY_SITES)
         (
-            report.write.mode("overwrite")
+            report.repartition("company_id", F.pmod(F.hash("contract_id"), F.lit(WRITERS_A_COMPANY)))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("company_id")
-            .parquet(f"{out}/report")
+            .parquet(f"{out}/report/{run}")
         )
-        marks = spark.createDataFrame([(c,) for c in batch], DONE_SCHEMA)
-        marks.write.mode("append").parquet(f"{out}/done")
-    stored = read_or_none(spark, f"{out}/report")
+        spark.createDataFrame([(c, run) for c in batch], DONE_SCHEMA).write.mode("append").parquet(f"{out}/done")
+    stored = read_or_none(spark, f"{out}/report/{run}")
     if stored is None:
         return reports.combined_cost_report(tables, [], reports.COMPANY_SITES)
-    return stored.select(*reports.REPORT_COLUMNS, "contract_site_id")
+    return in_companies(stored, companies).select(*reports.REPORT_COLUMNS, "contract_site_id")
 
 
 # --- incremental upsert -------------------------------------------------------------
@@ -221,12 +237,16 @@ LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("changed_contracts", T.LongType()),
+        T.StructField("scope", T.StringType()),
     ]
 )
 
 
 def _row_hash(df: DataFrame, name: str):
-    return F.xxhash64(F.lit(name), *[F.col(c) for c in df.columns]).cast("decimal(20,0)")
+    # The hash skips NULLs, so each column says whether it is one; else a value
+    # that moves from one column to a NULL one beside it would go unseen.
+    parts = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    return F.xxhash64(F.lit(name), *parts).cast("decimal(20,0)")
 
 
 def contract_fingerprints(tables: Tables) -> DataFrame:
@@ -271,14 +291,22 @@ def report_incremental_upsert(
     current only once its files and its log entry are committed, so a failed
     run leaves the previous version current. Returns the current report.
 
+    The stored report belongs to one scope; asking for other companies or sites
+    recomputes it in full. Only contracts of ``companies`` are fingerprinted.
+
     ``state`` should be given explicitly when successive snapshots of the
     ledger live in different folders; by default it is keyed by ``path``.
     """
     state = state or work_dir(spark, "report_incremental_upsert", path)
     tables = Tables.load(spark, path)
+    if companies is not None:
+        keyed = {n: in_companies(tables.get(n), companies) for n in TABLE_NAMES if n != "input_catalog"}
+        tables = tables.with_frames(**keyed)
+    scope = json.dumps([x if x is None or isinstance(x, str) else sorted(set(x)) for x in (companies, sites)])
     log = read_or_none(spark, f"{state}/log", LOG_SCHEMA)
-    previous = None if log is None else log.agg(F.max("version")).first()[0]
-    version = 0 if previous is None else previous + 1
+    last = None if log is None else log.orderBy(F.col("version").desc()).first()
+    version = 0 if last is None else last["version"] + 1
+    previous = last["version"] if last is not None and last["scope"] == scope else None
     target = f"{state}/v={version}"
 
     # Fingerprints are written first: the comparison and the scoping below read
@@ -289,12 +317,15 @@ def report_incremental_upsert(
         changed, kept = fingerprints.select(*CK), None
     else:
         old = spark.read.parquet(f"{state}/v={previous}/fingerprints")
-        changed = (
+        differing = (
             fingerprints.alias("n")
             .join(old.alias("o"), CK, "full")
             .where(~F.col("n.fingerprint").eqNullSafe(F.col("o.fingerprint")))
             .select(*CK)
         )
+        # Stored as well, so its many uses below know its size and do not compare again.
+        differing.write.mode("overwrite").parquet(f"{target}/changed")
+        changed = spark.read.schema(fingerprints.select(*CK).schema).parquet(f"{target}/changed")
         kept = spark.read.parquet(f"{state}/v={previous}/report").join(changed, CK, "left_anti")
 
     # On the first run every contract is new, so the whole ledger is read as
@@ -307,6 +338,6 @@ def report_incremental_upsert(
     fresh = reports.combined_cost_report(scoped, companies, sites)
     new_report = fresh if kept is None else kept.select(*fresh.columns).unionByName(fresh)
     new_report.write.mode("overwrite").parquet(f"{target}/report")
-    entry = spark.createDataFrame([(version, changed.count())], LOG_SCHEMA)
+    entry = spark.createDataFrame([(version, changed.count(), scope)], LOG_SCHEMA)
     entry.write.mode("append").parquet(f"{state}/log")
     return spark.read.parquet(f"{target}/report")

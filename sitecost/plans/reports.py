@@ -29,7 +29,6 @@ from sitecost.operators.items import (
     DEFAULT_SITES,
     billable_items,
     catalogued_plan_links,
-    described_inputs,
     in_companies,
     nonzero,
     plan_inputs_per_site,
@@ -105,7 +104,7 @@ _LABEL_COLUMNS = ", stage_label string, status_label string, situation_label str
 INSIDE_SCHEMA = (
     _TEXT_COLUMNS
     + "effective_price decimal(18,8), adjusted_qty decimal(18,6), adjusted_total decimal(19,6), share decimal(18,6), "
-    "measured_qty decimal(24,12), measured_value decimal(38,2), balance_qty decimal(25,12), balance_value decimal(38,2)"
+    "measured_qty decimal(26,12), measured_value decimal(38,2), balance_qty decimal(27,12), balance_value decimal(38,2)"
     + _LABEL_COLUMNS
 )
 OUTSIDE_SCHEMA = (
@@ -138,8 +137,11 @@ def at_sites(
         return df
     if sites != COMPANY_SITES:
         return df.where(F.col(site_column).isin(list(sites)))
-    company_sites = contracts.select("company_id", F.col("site_id").alias(site_column)).where(
-        F.col(site_column).isNotNull()
+    # Few distinct pairs, counted down before the shuffle, however many headers a site has.
+    company_sites = (
+        contracts.select("company_id", F.col("site_id").alias(site_column))
+        .where(F.col(site_column).isNotNull())
+        .distinct()
     )
     return df.join(company_sites, ["company_id", site_column], "left_semi")
 
@@ -168,13 +170,13 @@ def inside_rows(
     amended_status: int = UNDER_AMENDMENT,
     qty_tolerance: Decimal = QTY_TOLERANCE,
     value_tolerance: Decimal = VALUE_TOLERANCE,
-    catalogued_only: bool = True,
+    catalog: bool = True,
 ) -> DataFrame:
     """Inside-report rows with every intermediate column still attached.
 
-    With ``catalogued_only=False`` links whose plan input has no catalog
-    description are kept too (their description is NULL); the report itself
-    drops them.
+    With ``catalog=False`` the input catalog is not read: links whose plan
+    input has no description stay too, and descriptions, types and labels are
+    left out.
     """
     t = tables
     items = billable_items(t.contract_items, companies).select(
@@ -188,10 +190,7 @@ def inside_rows(
     )
     all_links = in_companies(t.plan_links, companies)
     live = all_links.where(nonzero("amount"))
-    if catalogued_only:
-        links = catalogued_plan_links(live, t.input_catalog)
-    else:
-        links = live.join(described_inputs(t.input_catalog), "plan_input_code", "left")
+    links = catalogued_plan_links(live, t.input_catalog) if catalog else live
     links = at_sites(links, "site_id", sites, in_companies(t.contracts, companies))
 
     measurements = in_companies(t.measurements, companies)
@@ -216,9 +215,9 @@ def inside_rows(
     # key: item, item and site, item and input code, then contract and site.
     # The header join filters nothing and brings the widest columns (subject,
     # notes of several KB), so it comes last and they cross one shuffle only.
+    typed = items.join(_purchase_input_types(t), "input_code", "left") if catalog else items
     rows = (
-        items.join(_purchase_input_types(t), "input_code", "left")
-        .join(links, IK, "inner")
+        typed.join(links, IK, "inner")
         .join(plan_inputs_per_site(all_links), IK + ["site_id"], "left")
         .join(avg, ITEM_INPUT, "left")
         .join(executed, ITEM_INPUT, "left")
@@ -226,7 +225,7 @@ def inside_rows(
         .join(headers, CK + ["site_id"], "left")
     )
     measured = inside_measures(rows, qty_tolerance, value_tolerance, amended_status)
-    return _labels(measured, INSIDE_TAG)
+    return _labels(measured, INSIDE_TAG) if catalog else measured
 
 
 def inside_report(
@@ -258,13 +257,21 @@ def outside_rows(
     """Outside-report rows with every intermediate column still attached."""
     t = tables
     contracts = in_companies(t.contracts, companies)
-    scope = at_sites(
-        contracts.select(*CK, F.col("site_id").alias("contract_site_id")), "contract_site_id", sites, contracts
-    )
+    headers = contracts.select(*CK, F.col("site_id").alias("contract_site_id"))
+    # A header with a site is at one of its company's sites by definition.
+    at_any = headers.where(F.col("contract_site_id").isNotNull())
+    scope = at_any if sites == COMPANY_SITES else at_sites(headers, "contract_site_id", sites, contracts)
     # The wide header text (subject, notes of several KB) joins last, after
     # the shuffles of the item rows, so it crosses one shuffle only.
+    # Joining on the site too keeps a contract's headers apart if it has several.
     details = contracts.select(
-        *CK, "subject", "stage", F.col("status").alias("contract_status"), "situation", "notes"
+        *CK,
+        F.coalesce("site_id", F.lit("")).alias("_site"),
+        "subject",
+        "stage",
+        F.col("status").alias("contract_status"),
+        "situation",
+        "notes",
     )
     # The site scope comes first: it is inner in effect and shrinks the items
     # before the heavier joins.
@@ -302,7 +309,8 @@ def outside_rows(
         .join(latest, ITEM_INPUT, "left")
         .join(prices, ITEM_INPUT, "left")
         .join(executed, ITEM_INPUT, "left")
-        .join(details, CK, "inner")
+        .withColumn("_site", F.coalesce("contract_site_id", F.lit("")))
+        .join(details, CK + ["_site"], "inner")
     )
     measured = outside_measures(rows).withColumn("plan_input_description", F.col("plan_input_code"))
     return _labels(measured, OUTSIDE_TAG)

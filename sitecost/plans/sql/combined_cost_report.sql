@@ -87,12 +87,12 @@ SELECT b.company_id::INTEGER AS company_id, b.site_id::VARCHAR AS site_id, b.con
        (b.adj_qty_u::DECIMAL(38,0) * 0.000001)::DECIMAL(18,6) AS adjusted_qty,
        b.t AS adjusted_total,
        (b.s_u::DECIMAL(38,0) * 0.000001)::DECIMAL(18,6) AS share,
-       (b.e_u::DECIMAL(38,0) * 0.000000000001)::DECIMAL(24,12) AS measured_qty,
+       (b.e_u::DECIMAL(38,0) * 0.000000000001)::DECIMAL(26,12) AS measured_qty,
        ((sign(b.pe_u) * ((2 * abs(b.pe_u) + 1000000000000000000) // 2000000000000000000))::DECIMAL(38,0) * 0.01)::DECIMAL(38,2) AS measured_value,
        (CASE WHEN b.div_u = 0 THEN 0::HUGEINT
              WHEN b.div_u > 0 AND b.rem_u < b.div_u * 100 THEN 0::HUGEINT
              WHEN b.div_u < 0 AND b.rem_u > b.div_u * 100 THEN 0::HUGEINT
-             ELSE b.rem_u END::DECIMAL(38,0) * 0.000000000001)::DECIMAL(25,12) AS balance_qty,
+             ELSE b.rem_u END::DECIMAL(38,0) * 0.000000000001)::DECIMAL(27,12) AS balance_qty,
        (CASE WHEN b.t_u = 0 THEN 0::HUGEINT
              WHEN b.t_u > 0 AND b.v_u * 1000000000 < b.t_u THEN 0::HUGEINT
              WHEN b.t_u < 0 AND b.v_u * 1000000000 > b.t_u THEN 0::HUGEINT

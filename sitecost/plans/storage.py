@@ -12,10 +12,11 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Bumped when the layout of anything a job stores changes, so old state is not reused.
-LAYOUT_VERSION = "2"
+# Bumped when the layout or the figures of anything a job stores change, so old state is not reused.
+LAYOUT_VERSION = "4"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +36,19 @@ def work_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{shared_dir(spark)}/sitecost/{job}/{key}"
 
 
+def source_state(spark: SparkSession, paths: list[str]) -> str:
+    """A name for what ``paths`` hold now: it changes when any file is added, removed or rewritten.
+
+    Only names, sizes and times are read, by Spark, so any store it can read works.
+    """
+    parts = []
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        h = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+        parts.append(files.agg(F.count(F.lit(1)), F.bit_xor(h)).first())
+    return hashlib.sha256(repr([tuple(r) for r in parts]).encode()).hexdigest()[:16]
+
+
 def read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet data at ``path``, or None when nothing has been written there yet."""
     reader = spark.read if schema is None else spark.read.schema(schema)

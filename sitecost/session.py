@@ -50,30 +50,30 @@ def build_session(app_name: str = "sitecost", checkpoint_dir: str | None = None,
 
 # Bytes of shuffled rows per reduce task the sizing aims at; adaptive execution
 # coalesces smaller neighbours up to the advisory size at run time.
-TARGET_SHUFFLE_BYTES = 128 * 1024 * 1024
-# Parquet is compressed and columnar; rows in a shuffle take several times
-# their size on disk.
-SHUFFLE_EXPANSION = 3
-# Scan splits: larger than Spark's 128 MB default so a 100 TB ledger does not
-# start a million scan tasks, small enough to decode within executor memory.
-SCAN_SPLIT_BYTES = 512 * 1024 * 1024
+TARGET_SHUFFLE_BYTES = 1024**3
+# The largest shuffle carries keys, quantities and prices of one ledger table,
+# partly summed: about a quarter of the ledger's bytes on storage.
+SHUFFLED_SHARE = 0.25
+# Every scan task writes a block for every reduce task, and the Spark driver
+# keeps track of all of them, so both counts stay low on a very large ledger.
+SCAN_SPLIT_BYTES = 1024**3
 MIN_SHUFFLE_PARTITIONS = 200
 
 
 def partition_settings(input_bytes: int, target_bytes: int = TARGET_SHUFFLE_BYTES) -> dict[str, str]:
     """Shuffle and scan partition sizes for jobs over a ledger of ``input_bytes`` on storage.
 
-    The largest shuffle of the reports carries the measurement lines, which are
-    most of the ledger, so the initial shuffle partition count is sized for the
-    whole ledger after expansion. Adaptive execution then merges partitions of
-    smaller stages, so over-sizing costs little and under-sizing spills.
+    100 TB give some 26,000 reduce tasks. Adaptive execution merges partitions
+    of smaller stages and splits skewed ones. At that size the ledger should
+    also be laid out by company and contract, so that scans skip what a job
+    does not ask for.
     """
-    shuffled = max(int(input_bytes), 0) * SHUFFLE_EXPANSION
+    shuffled = max(int(input_bytes), 0) * SHUFFLED_SHARE
     partitions = max(MIN_SHUFFLE_PARTITIONS, math.ceil(shuffled / target_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(target_bytes, 256 * 1024**2)),
         "spark.sql.files.maxPartitionBytes": str(SCAN_SPLIT_BYTES),
     }
 

@@ -124,6 +124,15 @@ def current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return _latest_rows(spark, out, keys).drop("batch_id")
 
 
+def _result(aggregated: DataFrame, out: str, keys: list[str], compact_every: int) -> DataFrame:
+    """The current rows after a run, or an empty table while nothing has arrived yet."""
+    spark = aggregated.sparkSession
+    if read_or_none(spark, f"{out}/changes") is None:
+        return spark.createDataFrame([], aggregated.schema)
+    compact(spark, out, keys, compact_every)
+    return current(spark, out, keys)
+
+
 def average_price_state(lines: DataFrame, measurements: DataFrame) -> DataFrame:
     """Running approved sums per item and input code."""
     return (
@@ -154,9 +163,9 @@ def stream_average_price_approved(
 ) -> DataFrame:
     """Maintain the approved average price per item and input from arriving measurement lines."""
     lines = arriving(spark, source, MEASUREMENT_ITEMS, max_files_per_trigger)
-    run_update_stream(average_price_state(lines, measurements), out, checkpoint)
-    compact(spark, out, ITEM_INPUT, compact_every)
-    return current(spark, out, ITEM_INPUT)
+    state = average_price_state(lines, measurements)
+    run_update_stream(state, out, checkpoint)
+    return _result(state, out, ITEM_INPUT, compact_every)
 
 
 def stream_executed_qty(
@@ -165,9 +174,9 @@ def stream_executed_qty(
 ) -> DataFrame:
     """Maintain the approved executed quantity per item and input from arriving progress records."""
     progress = arriving(spark, source, PROGRESS_RECORDS, max_files_per_trigger)
-    run_update_stream(executed_qty_state(progress, measurements), out, checkpoint)
-    compact(spark, out, ITEM_INPUT, compact_every)
-    return current(spark, out, ITEM_INPUT)
+    state = executed_qty_state(progress, measurements)
+    run_update_stream(state, out, checkpoint)
+    return _result(state, out, ITEM_INPUT, compact_every)
 
 
 def stream_daily_recorded_value(
@@ -176,18 +185,19 @@ def stream_daily_recorded_value(
 ) -> DataFrame:
     """Maintain the measured value recorded per company and day, late lines included."""
     lines = arriving(spark, source, MEASUREMENT_ITEMS, max_files_per_trigger)
-    run_update_stream(daily_value_state(lines), out, checkpoint)
-    compact(spark, out, ["company_id", "day"], compact_every)
-    return current(spark, out, ["company_id", "day"])
+    state = daily_value_state(lines)
+    run_update_stream(state, out, checkpoint)
+    return _result(state, out, ["company_id", "day"], compact_every)
 
 
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of the whole row, as 32 bytes: equal exactly when the rows are equal, NULLs included.
 
     The row is rendered as JSON with field names, so NULL and non-NULL fields
-    never collide and every value of a column type renders one way.
+    never collide. Values are turned to text first, which keeps timestamps to
+    the microsecond; JSON's own format stops at the millisecond.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])), 256))
 
 
 def stream_dedup_measurement_lines(

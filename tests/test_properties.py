@@ -75,7 +75,7 @@ def test_inside_balances_are_never_negative_for_positive_totals_and_prices(base)
     assert link_rows.where((F.col("adjusted_total") > 0) & (F.col("effective_price") > 0)).count() > 0
 
 
-def test_rank_numbers_each_group_without_gaps_across_blocks(spark, base):
+def test_rank_numbers_each_group_without_gaps(spark, base):
     from sitecost.operators.amendments import rank_amendments
 
     lines = base.amendment_lines
@@ -83,7 +83,7 @@ def test_rank_numbers_each_group_without_gaps_across_blocks(spark, base):
     hot = lines.withColumn("company_id", F.lit(999)).withColumn("contract_id", F.lit(1).cast("bigint")).withColumn(
         "input_code", F.lit("HOT")
     )
-    ranked = rank_amendments(lines.unionByName(hot), partitions=7)
+    ranked = rank_amendments(lines.unionByName(hot))
     per_group = ranked.groupBy("company_id", "contract_id", "input_code").agg(
         F.count(F.lit(1)).alias("n"), F.min("rn").alias("lo"), F.max("rn").alias("hi"),
         F.count_distinct("rn").alias("d"),

@@ -5,7 +5,7 @@ import os
 from sitecost.__main__ import main
 from sitecost.session import (
     MIN_SHUFFLE_PARTITIONS,
-    SHUFFLE_EXPANSION,
+    SHUFFLED_SHARE,
     TARGET_SHUFFLE_BYTES,
     partition_settings,
     stored_bytes,
@@ -25,9 +25,10 @@ def test_small_ledgers_keep_the_floor():
 def test_large_ledgers_get_partitions_of_the_target_size():
     settings = partition_settings(100 * TB)
     partitions = int(settings["spark.sql.shuffle.partitions"])
-    assert partitions == -(-100 * TB * SHUFFLE_EXPANSION // TARGET_SHUFFLE_BYTES)
-    assert 100 * TB * SHUFFLE_EXPANSION / partitions <= TARGET_SHUFFLE_BYTES
-    assert int(settings["spark.sql.files.maxPartitionBytes"]) >= 128 * 1024 * 1024
+    assert 100 * TB * SHUFFLED_SHARE / partitions <= TARGET_SHUFFLE_BYTES
+    # The Spark driver tracks a block for every pair of scan and reduce tasks.
+    scans = 100 * TB / int(settings["spark.sql.files.maxPartitionBytes"])
+    assert partitions < 50_000 and scans * partitions < 5e9
 
 
 def test_stored_bytes_counts_every_file(spark):
