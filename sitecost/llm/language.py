@@ -26,9 +26,11 @@ EPOCHS = 8
 # A training sample holds about so many texts, each up to so many characters.
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 50_000
-# Share of rightly labelled texts that rejection may cost, and its highest score.
+# Share of rightly labelled texts that rejection may cost. A text in several
+# learned languages is not foreign, so no score is rejected that is over 1.4
+# times what each language gets when nothing speaks for any.
 REJECTED_SHARE = 0.001
-HIGHEST_REJECTED = 0.5
+HIGHEST_REJECTED = 1.4
 UNKNOWN = "und"
 SPACE = 32
 
@@ -117,7 +119,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> Model:
     temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
     p = _softmax(scores / temperature)
     right = p.max(axis=1)[p.argmax(axis=1) == truth]
-    threshold = min(HIGHEST_REJECTED, float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
+    threshold = min(HIGHEST_REJECTED / len(languages), float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
     return Model(languages, table, bias, temperature, threshold)
 
 
