@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecost.functions.labels import situation_label, stage_label, status_label
 from sitecost.operators import amendments as am
+from sitecost.operators import codes, history
 from sitecost.operators import items as it
 from sitecost.operators import measurements as ms
 from sitecost.operators import quality as qa
@@ -345,6 +346,39 @@ def uncovered_items(
     )
 
 
+def suggest_plan_links(spark: SparkSession, path: str) -> DataFrame:
+    """A plan input for every billable item missing from the cost plan, by the company's own precedents."""
+    t = Tables.load(spark, path)
+    return shape(
+        codes.suggest_plan_links(t.contract_items, t.plan_links, t.input_catalog),
+        "company_id int, contract_id bigint, item_no int, input_code string, plan_input_code string, "
+        "n_votes bigint, vote_share double",
+    )
+
+
+def price_in_force_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Approved lines priced other than their item on the day of the measurement, and the money at stake."""
+    t = Tables.load(spark, path)
+    return shape(
+        history.price_in_force_audit(t.measurement_items, t.measurements, t.contract_items, t.amendment_lines),
+        "company_id int, contract_id bigint, measurement_no int, item_no int, input_code string, "
+        "measured_at timestamp_ntz, qty decimal(18,6), unit_price decimal(18,8), price_in_force decimal(18,8), "
+        "gap_value decimal(38,14)",
+    )
+
+
+def contract_position_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """Contracted, measured and remaining value of every contract at the end of each active month."""
+    t = Tables.load(spark, path)
+    return shape(
+        history.contract_position_by_month(
+            t.contracts, t.contract_items, t.amendment_lines, t.measurements, t.measurement_items
+        ),
+        "company_id int, contract_id bigint, month date, contracted_value decimal(38,2), "
+        "measured_value decimal(38,2), remaining_value decimal(38,2)",
+    )
+
+
 # --- report stages ----------------------------------------------------------------
 
 STAGE_KEY = "company_id int, contract_id bigint, item_no int, input_code string"

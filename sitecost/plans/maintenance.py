@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitecost.operators.codes import missing_codes
 from sitecost.operators.items import DEFAULT_COMPANIES, DEFAULT_SITES, in_companies
 from sitecost.plans import reports
 from sitecost.plans.storage import read_or_none, source_state, work_dir
@@ -121,6 +122,49 @@ def deduplicate_ledgers(spark: SparkSession, path: str, out: str | None = None)
     return counts.withColumn("duplicates_removed", F.col("rows_in") - F.col("rows_out"))
 
 
+# --- code repair ----------------------------------------------------------------------
+
+CODE_COLUMNS = {
+    "contract_items": "input_code",
+    "plan_links": "plan_input_code",
+    "measurement_items": "input_code",
+    "progress_records": "input_code",
+    "amendment_lines": "input_code",
+}
+
+
+def repair_input_codes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the ledger tables with mistyped input codes as the catalog writes them.
+
+    A code that the catalog lacks is replaced by the one catalog code that
+    equals it after trimming and upper case; if none or several do, it stays.
+    Every row is written once to ``<out>/<table>.parquet``. Returns rows read,
+    repaired and still unmatched per table. Only the few codes missing from the
+    catalog are joined, so a code on many rows stays where it is.
+    """
+    out = out or work_dir(spark, "repair_input_codes", path)
+    catalog = read_table(spark, path, "input_catalog")
+    totals = None
+    for name, column in CODE_COLUMNS.items():
+        rows = read_table(spark, path, name)
+        counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        missing = missing_codes(rows.select(column), catalog)
+        repaired = rows.join(missing, rows[column] == missing["code"], "left").select(
+            *[F.coalesce("repaired", rows[c]).alias(c) if c == column else rows[c] for c in rows.columns]
+        )
+        repaired.write.mode("overwrite").parquet(table_path(out, name))
+        found = counts.join(missing, counts[column] == missing["code"], "left")
+        absent = F.col("code").isNotNull()
+        part = found.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows_read"),
+            F.coalesce(F.sum(F.when(absent & F.col("repaired").isNotNull(), F.col("n"))), F.lit(0)).alias("rows_repaired"),
+            F.coalesce(F.sum(F.when(absent & F.col("repaired").isNull(), F.col("n"))), F.lit(0)).alias("rows_unmatched"),
+        )
+        totals = part if totals is None else totals.unionByName(part)
+    return totals
+
+
 # --- per-company refresh ------------------------------------------------------------
 
 COMPANIES = T.StructType([T.StructField("company_id", T.IntegerType())])
