@@ -57,6 +57,8 @@ ASIDE_WORDS = set(
     "notification pager pagination popup promo promotion related replies reply respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Article elements carry their topics as classes, so only these words count there.
+ASIDE_ARTICLES = {"ad", "advert", "comment", "comments", "related", "reply", "sponsored", "teaser"}
 # Elements that hold page headers unless they stand inside the article.
 HEADER_WORDS = {"header", "banner"}
 MAIN_WORDS = {"main", "articlebody"}
@@ -203,6 +205,8 @@ def _words(signature: str) -> set[str]:
 
 def _aside(signature: str, in_article: bool) -> bool:
     tag, words = signature.split(" ")[0], _words(signature)
+    if tag == "article":
+        return bool(words & ASIDE_ARTICLES)
     if tag in ASIDE_TAGS or words & (ASIDE_WORDS - HEADER_WORDS if in_article else ASIDE_WORDS):
         return True
     return not in_article and (tag == "header" or bool(words & HEADER_WORDS))

@@ -17,7 +17,7 @@ def test_article_element_without_what_surrounds_it(spark):
     page = (
         '<!DOCTYPE html><html><head><title>T &amp; x</title><style>p{{}}</style><script>var a="</p><p>no";</script></head><body>'
         '<header><h1>Site</h1></header><nav><ul><li><a href="/a">A</a></li></ul></nav><div class="cookie-notice">We use cookies</div>'
-        "<article><h1>Title {0}</h1><p><b>First\n &eacute; &lt;b&gt; {0}<br><p>Second&nbsp; part<!-- <p>no</p> --></p><ul><li>one<li>two</ul>"
+        '<article class="post category-search tag-social"><h1>Title {0}</h1><p><b>First\n &eacute; &lt;b&gt; {0}<br><p>Second&nbsp; part<!-- <p>no</p> --></p><ul><li>one<li>two</ul>'
         '<div class="ad">Buy</div><section id="comments"><article class="comment"><p>I agree</p></article></section></article>'
         '<aside><p>Beside</p></aside><form><p>Mail</p></form><footer>&copy; site</footer></body></html>'
     )
