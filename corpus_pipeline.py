@@ -3,7 +3,8 @@
 Every stage takes (spark, docs, path), where path holds the other tables, and
 returns documents again; the last returns them encoded. ``run`` writes each
 stage's result to the shared checkpoint folder and reads it back, so a lost
-executor costs no more than one stage.
+executor costs no more than one stage, and removes a stage's files once the
+next stage has written its own.
 """
 
 from __future__ import annotations
@@ -61,6 +62,12 @@ STAGES = [
 ]
 
 
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote, in whatever store it is."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run(spark: SparkSession, path: str) -> DataFrame:
     """All stages applied to the documents table under ``path``."""
     docs = read_table(spark, path, "documents")
@@ -68,4 +75,6 @@ def run(spark: SparkSession, path: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, path).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_written(spark, f"{folder}/{number - 1}")
     return docs
