@@ -138,7 +138,9 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     ``prints`` has distinct fingerprints. Not every close pair is returned, but
     any close pair is connected through returned ones, each of them verified.
     """
-    variants = prints.select("fingerprint", F.explode(F.array(*_variants(F.col("fingerprint"), distance))).alias("key"))
+    # Few small rows become many, so they are dealt out first.
+    dealt = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    variants = dealt.select("fingerprint", F.explode(F.array(*_variants(F.col("fingerprint"), distance))).alias("key"))
     full = variants.groupBy("key").count().where(F.col("count") > CELL)
     full = full.select("key", F.ceil(F.col("count") / CELL).cast("int").alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
