@@ -12,11 +12,20 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs that keep a result current and end with what another job computes at once.
+SAME_RESULT = {
+    "report_incremental_upsert": "combined_cost_report",
+    "stream_average_price_approved": "average_price_approved",
+    "stream_executed_qty": "executed_qty",
+}
+
+
 def statement(name: str) -> str:
     """The SQL text stating what job ``name`` returns."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return resources.files(__name__).joinpath(f"{SAME_RESULT.get(name, name)}.sql").read_text(encoding="utf-8")
 
 
 def names() -> list[str]:
     """Jobs that have a SQL statement."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    files = {p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")}
+    return sorted(files | set(SAME_RESULT))

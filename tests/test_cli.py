@@ -8,7 +8,7 @@ from conftest import data_root
 
 
 def test_every_job_is_runnable_from_the_command_line():
-    assert len(available()) == 64
+    assert len(available()) == 68
 
 
 def test_cli_writes_the_result(spark, tmp_path):
