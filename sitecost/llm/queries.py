@@ -58,7 +58,8 @@ def document_licences(spark: SparkSession, path: str) -> DataFrame:
 
 def unrepeated_documents(spark: SparkSession, path: str) -> DataFrame:
     """Documents without the passages that earlier documents already have."""
-    return line_chunks.without_repeated_chunks(read_table(spark, path, "documents"))
+    kept = line_chunks.without_repeated_chunks(read_table(spark, path, "documents"))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
