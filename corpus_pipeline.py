@@ -15,20 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecost.llm import contamination, language, line_chunks, pieces, queries, simhash
-from sitecost.llm.shared import read_table
+from sitecost.llm.shared import read_table, text_hash
 from sitecost.plans.storage import shared_dir
 
 
+def by_text(docs: DataFrame) -> DataFrame:
+    """Texts under their hash, for stages that judge a document by its text alone."""
+    return docs.select(text_hash(docs).alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` but for those whose doc_id is in ``found``; rows without an id stay."""
+    """``docs`` but for those with a text in ``found``, whose doc_id is that of ``by_text``."""
     gone = found.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(gone, text_hash(docs) == gone["_gone"], "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents whose text is in none of the learned languages."""
     model = language.train(docs.where(~queries.held_out()))
-    return without(docs, language.identify(docs, model).where("rejected"))
+    return without(docs, language.identify(by_text(docs), model).where("rejected"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
@@ -38,13 +43,13 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, path: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Keep the lowest doc_id of every group of near-duplicates."""
-    return without(docs, simhash.near_duplicates(docs, shingle_words=4, distance=4).where("doc_id <> component_id"))
+    """Keep one document of every group of near-duplicates."""
+    return simhash.one_of_each_group(docs, shingle_words=4, distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without(docs, contamination.contained_items(docs, read_table(spark, path, "benchmark")))
+    return without(docs, contamination.contained_items(by_text(docs), read_table(spark, path, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecost.llm.shared import cut_lineage
+from sitecost.llm.shared import cut_lineage, text_hash
 
 # One line in three ends a chunk on average.
 DIVISOR = 3
@@ -66,16 +66,18 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     places lose the passage; the rest of the text stays byte for byte. Chunks
     are grouped by their whole bytes, so a hash alone removes nothing. Adds
     ``removed_chunks``. Null texts and rows without a doc_id stay as they are.
-    Rows that share a doc_id count as one document. An empty table gives an
-    empty result; other columns pass through, clashing names included, but for
-    removed_chunks, which is replaced.
+    Repeated rows count as one document; different texts under one doc_id
+    count as different documents, in the order of their hashes. An empty table
+    gives an empty result; other columns pass through, clashing names included,
+    but for removed_chunks, which is replaced.
     """
     docs = docs.drop("removed_chunks")
-    cut = docs.select("doc_id", chunks(F.col("text")).alias("chunks")).where("doc_id is not null and chunks is not null")
-    rows = cut.select("doc_id", F.posexplode("chunks").alias("at", "chunk")).where("chunk.passage")
+    document = F.struct(docs["doc_id"], text_hash(docs).alias("text_hash")).alias("document")
+    cut = docs.select(document, chunks(docs["text"]).alias("chunks")).where(docs["doc_id"].isNotNull() & docs["text"].isNotNull())
+    rows = cut.select("document", F.posexplode("chunks").alias("at", "chunk")).where("chunk.passage")
     key = [F.xxhash64("chunk.text").alias("key"), F.crc32(F.col("chunk.text").cast("binary")).alias("check")]
 
-    by_bytes = rows.groupBy(*key, "chunk.text").agg(F.min("doc_id").alias("owner"), F.count("*").alias("n"))
+    by_bytes = rows.groupBy(*key, "chunk.text").agg(F.min("document").alias("owner"), F.count("*").alias("n"))
     repeated = (
         by_bytes.groupBy("key", "check")
         .agg(F.min("owner").alias("owner"), F.sum("n").alias("n"), F.count("*").alias("texts"))
@@ -84,13 +86,14 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
         .select("key", "check", "owner")
     )
     # Cutting texts is the costly part, so the repeated places are kept rather than found twice.
-    places = cut_lineage(rows.select("doc_id", "at", *key).join(repeated, ["key", "check"]))
-    firsts = places.where("doc_id = owner").groupBy("key", "check").agg(F.min("at").alias("first_at"))
-    own = places.where("doc_id = owner").join(firsts, ["key", "check"]).where("at > first_at").select("doc_id", "at")
-    gone = places.where("doc_id <> owner").select("doc_id", "at").union(own)
-    lists = gone.groupBy("doc_id").agg(F.collect_set("at").alias("_gone")).withColumnRenamed("doc_id", "_id")
-
-    joined, places = docs.join(lists, docs["doc_id"] == lists["_id"], "left"), lists["_gone"]
+    places = cut_lineage(rows.select("document", "at", *key).join(repeated, ["key", "check"]))
+    firsts = places.where("document = owner").groupBy("key", "check").agg(F.min("at").alias("first_at"))
+    own = places.where("document = owner").join(firsts, ["key", "check"]).where("at > first_at").select("document", "at")
+    gone = places.where("document <> owner").select("document", "at").union(own)
+    lists = gone.groupBy("document.doc_id", "document.text_hash").agg(F.collect_set("at").alias("_gone"))
+
+    same = (docs["doc_id"] == lists["doc_id"]) & (text_hash(docs) == lists["text_hash"])
+    joined, places = docs.join(lists, same, "left"), lists["_gone"]
     kept = F.filter(chunks(docs["text"]), lambda chunk, i: ~F.array_contains(places, i))
     rest = F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n")
     text = F.when(places.isNull(), docs["text"]).otherwise(rest)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecost.plans.storage import shared_dir
 
@@ -12,6 +13,11 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def text_hash(docs: DataFrame) -> Column:
+    """64 bits that tell texts under one doc_id apart; never null."""
+    return F.xxhash64(docs["text"])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecost.llm.components import connected_components
-from sitecost.llm.shared import cut_lineage
+from sitecost.llm.shared import cut_lineage, text_hash
 
 BITS = 64
 # Fingerprints compared with each other at once; a fuller key is cut into cells.
@@ -52,16 +52,17 @@ def text_fingerprint(text: bytes, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fingerprint as bigint) for every row; a null text counts as empty."""
+    """(doc_id, text_hash, fingerprint as bigint) for every row; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = (text_fingerprint(t or b"", shingle_words) for t in batch.column("text").to_pylist())
             values = pa.array(np.fromiter(prints, np.uint64, len(batch)).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), values], names=["doc_id", "fingerprint"])
+            columns = [batch.column("doc_id"), batch.column("text_hash"), values]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    return rows.mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    rows = docs.select(F.col("doc_id").cast("bigint"), text_hash(docs).alias("text_hash"), F.col("text").cast("binary"))
+    return rows.mapInArrow(run, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def _segments(distance: int) -> list[range]:
@@ -173,6 +174,15 @@ def links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Fingerprints of all rows, and (fingerprint, first_doc, component) of the different ones."""
+    prints = cut_lineage(fingerprints(docs, shingle_words))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
+    groups = connected_components(links(distinct.select("fingerprint"), distance))
+    member = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return prints, member.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by up to ``distance`` differing bits.
 
@@ -182,14 +192,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     any other. Repeated rows stay, each with the same group. Other columns of
     ``docs`` are not read. An empty table gives an empty result.
     """
-    prints = cut_lineage(fingerprints(docs, shingle_words))
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    groups = connected_components(links(distinct.select("fingerprint"), distance))
-    member = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    prints, member = _grouped(docs, shingle_words, distance)
     smallest = member.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_print = member.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(by_print, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` with a single row of every group of near-duplicates, the one with the smallest doc_id.
+
+    A row without a doc_id stays only where its whole group has none. Of
+    repeated rows one stays; different texts under one doc_id are judged each
+    on its own. All columns pass through; an empty table gives an empty result.
+    """
+    prints, member = _grouped(docs, shingle_words, distance)
+    rows = prints.join(member.select("fingerprint", "component"), "fingerprint")
+    rows = rows.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    order = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "copies")
+    first = cut_lineage(rows.groupBy("component").agg(F.min(order).alias("first")).select("first.*"))
+
+    def chosen(wanted: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & (text_hash(docs) == wanted["text_hash"])
+        return docs.join(wanted, same, "left_semi")
+
+    repeated = first.where("copies > 1")
+    if repeated.isEmpty():
+        return chosen(first)
+    return chosen(first.where("copies = 1")).union(chosen(repeated).dropDuplicates(["doc_id", "text"]))

@@ -59,3 +59,11 @@ def test_short_lines_repeated_rows_nulls_and_no_rows(spark):
     got = without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted(r.text for r in got) == sorted(r[1] for r in rows)
     assert without_repeated_chunks(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_texts_under_one_id_lose_only_their_own_repeats(spark):
+    passage = " ".join(f"p{i}" for i in range(55))
+    other = " ".join(f"q{i}" for i in range(55))
+    rows = [(1, passage, None, None), (2, f"a\n{passage}\nb", None, None), (2, f"a\n{other}\nb", None, None)]
+    got = without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r.text for r in got) == sorted([passage, "a\nb", f"a\n{other}\nb"])

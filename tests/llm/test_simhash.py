@@ -83,3 +83,15 @@ def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7), (None, 5)], "a bigint, b bigint")
     got = {r.node: r.component for r in connected_components(edges).collect()}
     assert got == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
+
+
+def test_one_row_of_each_group_stays(spark):
+    schema = "doc_id bigint, text string, text_hash string, fingerprint string"
+    text, other = "a b c d e", "v w x y z"
+    rows = [(5, text), (3, text), (3, text), (None, text), (3, other), (9, other), (None, "k l m n o"), (7, None), (8, "")]
+    docs = spark.createDataFrame([(*row, "x", None) for row in rows], schema)
+    got = simhash.one_of_each_group(docs)
+    assert got.columns == docs.columns
+    kept = [(r.doc_id, r.text) for r in got.collect()]
+    assert sorted(kept, key=str) == sorted([(3, text), (3, other), (None, "k l m n o"), (7, None)], key=str)
+    assert simhash.one_of_each_group(docs.limit(0)).collect() == []
