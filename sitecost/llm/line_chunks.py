@@ -1,9 +1,9 @@
-"""Remove passages that other documents already have, by content-defined line chunks.
+"""Remove passages that other documents already have, by chunks of lines.
 
-A document's lines are cut into chunks where a rolling hash over the last two
-line hashes is divisible by three. Cuts so depend on the lines alone and come
-back wherever a passage is repeated, whatever stands before it. A line of fifty
-words or more is a passage by itself and always its own chunk.
+Every two neighbouring lines with something in them are a chunk, so chunks
+overlap and each depends on its own lines alone. A repeated passage of several
+lines is therefore found whole, whatever stands around it in each document. A
+line of fifty words or more is a passage by itself and also a chunk.
 """
 
 from __future__ import annotations
@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from sitecost.llm.shared import cut_lineage, text_hash
 
-# One line in three ends a chunk on average.
-DIVISOR = 3
 LONG_LINE_WORDS = 50
-MULTIPLIER = 1_000_003
-PRIME = 2**31 - 1
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _lines(text: Column) -> Column:
+    return F.split(text, "\n", -1)
 
 
 def _long(line: Column) -> Column:
@@ -25,78 +30,66 @@ def _long(line: Column) -> Column:
 
 
 def chunks(text: Column) -> Column:
-    """Chunks of a text in order, as array<struct<text, passage>>; joined by line ends they are the text.
+    """Chunks of a text, as array<struct<at, end, key>>.
 
-    ``passage`` tells chunks of several lines, or one long line, from single
-    short lines and blank ones.
+    ``at`` and ``end`` are the places of the first and last line, from 0. Blank
+    lines between the two belong to the chunk. ``key`` is the SHA-256 digest of
+    its bytes.
     """
-    lines = F.split(text, "\n", -1)
-    marked = F.transform(
-        lines, lambda line: F.struct(line.alias("line"), F.pmod(F.xxhash64(line), F.lit(2**30)).alias("h"), _long(line).alias("long"))
-    )
 
-    def cut(marks: Column) -> Column:
-        last = F.size(marks) - 1
+    def key(part: Column) -> Column:
+        return F.unhex(F.sha2(part, 256)).alias("key")
 
-        def ends(i: Column) -> Column:
-            here, after = marks[i], F.get(marks, i + 1)
-            rolled = F.coalesce(F.get(marks, i - 1)["h"], F.lit(0)) * MULTIPLIER + here["h"]
-            chosen = rolled % PRIME % DIVISOR == 0
-            return (i == last) | here["long"] | F.coalesce(after["long"], F.lit(False)) | chosen
+    def cut(lines: Column) -> Column:
+        filled = F.filter(F.transform(lines, lambda line, i: F.when(F.btrim(line, F.lit(" \t\r\n")) != "", i)), lambda i: i.isNotNull())
+        long = F.filter(filled, lambda i: _long(lines[i]))
+        singles = F.transform(long, lambda i: F.struct(i.alias("at"), i.alias("end"), key(lines[i])))
 
-        stops = F.filter(F.sequence(F.lit(0), last), ends)
-        return F.transform(
-            F.arrays_zip(F.concat(F.array(F.lit(-1)), F.slice(stops, 1, F.size(stops) - 1)).alias("a"), stops.alias("b")),
-            lambda span: _chunk(F.slice(marks, span["a"] + 2, span["b"] - span["a"])),
-        )
+        def pairs(places: Column) -> Column:
+            spans = F.arrays_zip(places.alias("at"), F.slice(places, 2, F.greatest(F.size(places) - 1, F.lit(0))).alias("end"))
+            body = lambda s: F.array_join(F.slice(lines, s["at"] + 1, s["end"] - s["at"] + 1), "\n")
+            whole = F.filter(spans, lambda s: s["end"].isNotNull())
+            return F.transform(whole, lambda s: F.struct(s["at"].alias("at"), s["end"].alias("end"), key(body(s))))
 
-    def _chunk(part: Column) -> Column:
-        body = F.array_join(F.transform(part, lambda m: m["line"]), "\n")
-        several = (F.size(part) > 1) & (F.btrim(body, F.lit(" \t\r\n")) != "")
-        return F.struct(body.alias("text"), (several | part[0]["long"]).alias("passage"))
+        return F.concat(_bound(filled, pairs), singles)
 
-    # A one-element array binds the marked lines once for the whole expression.
-    return F.transform(F.array(marked), cut)[0]
+    return _bound(_lines(text), cut)
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with every passage kept only where it comes first.
 
     First means the smallest doc_id, and the first place within it. All other
-    places lose the passage; the rest of the text stays byte for byte. Chunks
-    are grouped by their whole bytes, so a hash alone removes nothing. Adds
-    ``removed_chunks``. Null texts and rows without a doc_id stay as they are.
-    Repeated rows count as one document; different texts under one doc_id
-    count as different documents, in the order of their hashes. An empty table
-    gives an empty result; other columns pass through, clashing names included,
-    but for removed_chunks, which is replaced.
+    places lose the passage; the rest of the text stays byte for byte. The
+    first place of a line is never lost, as no earlier chunk can hold it. Adds
+    ``removed_chunks``, which counts overlapping chunks one by one. Null texts
+    and rows without a doc_id stay as they are. Repeated rows count as one
+    document; different texts under one doc_id count as different documents, in
+    the order of their hashes. An empty table gives an empty result; other
+    columns pass through, clashing names included, but for removed_chunks,
+    which is replaced.
     """
     docs = docs.drop("removed_chunks")
     document = F.struct(docs["doc_id"], text_hash(docs).alias("text_hash")).alias("document")
-    cut = docs.select(document, chunks(docs["text"]).alias("chunks")).where(docs["doc_id"].isNotNull() & docs["text"].isNotNull())
-    rows = cut.select("document", F.posexplode("chunks").alias("at", "chunk")).where("chunk.passage")
-    key = [F.xxhash64("chunk.text").alias("key"), F.crc32(F.col("chunk.text").cast("binary")).alias("check")]
-
-    by_bytes = rows.groupBy(*key, "chunk.text").agg(F.min("document").alias("owner"), F.count("*").alias("n"))
-    repeated = (
-        by_bytes.groupBy("key", "check")
-        .agg(F.min("owner").alias("owner"), F.sum("n").alias("n"), F.count("*").alias("texts"))
-        # Different bytes under one key would need both hashes to collide; they stay.
-        .where("n > 1 and texts = 1")
-        .select("key", "check", "owner")
-    )
-    # Cutting texts is the costly part, so the repeated places are kept rather than found twice.
-    places = cut_lineage(rows.select("document", "at", *key).join(repeated, ["key", "check"]))
-    firsts = places.where("document = owner").groupBy("key", "check").agg(F.min("at").alias("first_at"))
-    own = places.where("document = owner").join(firsts, ["key", "check"]).where("at > first_at").select("document", "at")
-    gone = places.where("document <> owner").select("document", "at").union(own)
-    lists = gone.groupBy("document.doc_id", "document.text_hash").agg(F.collect_set("at").alias("_gone"))
+    cut = docs.select(document, F.explode(chunks(docs["text"])).alias("chunk")).where(docs["doc_id"].isNotNull() & docs["text"].isNotNull())
+    # Cutting texts is the costly part, so the places are kept rather than found twice.
+    rows = cut_lineage(cut.select("document", "chunk.*"))
+
+    first = F.min(F.struct("document", "at", "end")).alias("first")
+    repeated = rows.groupBy("key").agg(first, F.count("*").alias("n")).where("n > 1").select("key", "first")
+    # A place that overlaps the first one would cut into it.
+    gone = rows.join(repeated, "key").where("document <> first.document or at > first.end")
+    lists = gone.groupBy("document.doc_id", "document.text_hash").agg(F.collect_set(F.struct("at", "end")).alias("_gone"))
 
     same = (docs["doc_id"] == lists["doc_id"]) & (text_hash(docs) == lists["text_hash"])
     joined, places = docs.join(lists, same, "left"), lists["_gone"]
-    kept = F.filter(chunks(docs["text"]), lambda chunk, i: ~F.array_contains(places, i))
-    rest = F.array_join(F.transform(kept, lambda chunk: chunk["text"]), "\n")
-    text = F.when(places.isNull(), docs["text"]).otherwise(rest)
+    lost = F.flatten(F.transform(places, lambda span: F.sequence(span["at"], span["end"])))
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
+        return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+
+    text = F.when(places.isNull(), docs["text"]).otherwise(_bound(_lines(docs["text"]), rest))
     return joined.select(
         *(text.alias(c) if c == "text" else docs[c] for c in docs.columns),
         F.coalesce(F.size(places), F.lit(0)).alias("removed_chunks"),

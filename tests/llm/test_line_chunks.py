@@ -2,9 +2,7 @@
 
 import random
 
-from pyspark.sql import functions as F
-
-from sitecost.llm.line_chunks import chunks, without_repeated_chunks
+from sitecost.llm.line_chunks import without_repeated_chunks
 
 SCHEMA = "doc_id bigint, text string, _gone string, removed_chunks string"
 
@@ -24,29 +22,49 @@ def corpus():
     return texts
 
 
+def places(text):
+    """(first line, last line, bytes) of every two neighbouring filled lines and every long line."""
+    lines = text.split("\n")
+    filled = [i for i, line in enumerate(lines) if line.strip()]
+    spans = list(zip(filled, filled[1:])) + [(i, i) for i in filled if len(lines[i].split(" ")) >= 50]
+    return [(a, b, "\n".join(lines[a : b + 1])) for a, b in sorted(spans)]
+
+
 def test_passages_stay_only_where_they_come_first(spark):
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], SCHEMA)
-    cut = {r.doc_id: r.c for r in docs.select("doc_id", chunks(F.col("text")).alias("c")).collect()}
-    seen, expected, removed = set(), {}, 0
+    first, expected, removed = {}, {}, 0
     for i in sorted(texts):
         if texts[i] is None:
             expected[i] = None
             continue
-        assert "\n".join(c.text for c in cut[i]) == texts[i]
-        kept = []
-        for c in cut[i]:
-            if not (c.passage and c.text in seen):
-                kept.append(c.text)
-            seen.add(c.text)
-        removed += len(cut[i]) - len(kept)
-        expected[i] = "\n".join(kept)
+        lost = set()
+        for a, b, passage in places(texts[i]):
+            owner, end = first.setdefault(passage, (i, b))
+            if owner != i or a > end:
+                lost |= set(range(a, b + 1))
+                removed += 1
+        expected[i] = "\n".join(line for at, line in enumerate(texts[i].split("\n")) if at not in lost)
     got = without_repeated_chunks(docs).collect()
     assert {r.doc_id: r.text for r in got} == expected
     assert sum(r.removed_chunks for r in got) == removed > 30
     assert {r._gone for r in got} == {"x"}
 
 
+def test_short_lines_shared_by_different_documents_are_removed_whole(spark):
+    rng = random.Random(5)
+    line = lambda words: " ".join(f"w{rng.randrange(10**6)}" for _ in range(words))
+    rows, expected = [], {}
+    for i in range(0, 100, 2):
+        passage = [line(20), line(20), "", line(20)]
+        for n in (i, i + 1):
+            before, after = [line(5), line(5)], [line(5), line(5)]
+            rows.append((n, "\n".join(before + passage + after), None, None))
+            expected[n] = rows[-1][1] if n == i else "\n".join(before + after)
+    got = without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.text for r in got} == expected
+
+
 def test_long_line_repeated_among_others_is_removed(spark):
     passage = " ".join(f"p{i}" for i in range(55))
     docs = spark.createDataFrame([(1, f"a\n{passage}\nb", None, None), (2, f"c\n{passage}\nd", None, None)], SCHEMA)
