@@ -26,9 +26,10 @@ SENTENCES = {
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-warranty": r"the software is provided \"?as is\"?, without warranty of any kind.*",
     "mit-liability": r"in no event shall the authors or copyright holders be liable for any claim.*",
-    "apache2-name": r"(this \w+ is |it is )?(released|licensed|distributed|available) under the (terms of the )?apache licen[sc]e,? (version )?2\.0( \(the \"?license\"?\))?|apache licen[sc]e,? (version )?2\.0",
+    "apache2-name": r"(this \w+ is |it is )?(released|licensed|distributed|available) under the (terms of the )?apache licen[sc]e,? (version )?2\.0( \(the \"?license\"?\))?|apache licen[sc]e,? (version )?2\.0(, january 2004)?",
     "apache2-condition": r"you may not use this file except in compliance with the licen[sc]e",
-    "apache2-copy": r"you may obtain a copy of the licen[sc]e at .*",
+    "apache2-copy": r"you may obtain a copy of the licen[sc]e at( .*)?",
+    "apache2-address": r"<?https?://(www\.)?apache\.org/licenses/license-2\.0(\.txt|\.html)?>?",
     "apache2-warranty": r"unless required by applicable law or agreed to in writing, software distributed under the licen[sc]e is distributed on an \"?as is\"? basis.*",
     "apache2-terms": r"see the licen[sc]e for the specific language governing permissions and limitations under the licen[sc]e",
     "gpl3-name": r"(this \w+ is |it is )?(released|licensed|distributed|available) under the (terms of the )?(gnu general public licen[sc]e|gnu gpl|gpl),? ?(version |v)?3(\.0)?",
@@ -38,27 +39,32 @@ SENTENCES = {
     "gpl-warranty": r"this program is distributed in the hope that it will be useful, but without any warranty.*",
     "gpl-details": r"see the gnu general public licen[sc]e for more details",
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.*",
-    "bsd-source": r"(1\. |\* )?redistributions of source code must retain the above copyright notice.*",
-    "bsd-binary": r"(2\. |\* )?redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"(3\. |\* )?neither the name of .* may be used to endorse or promote products.*",
+    "bsd-source": r"redistributions of source code must retain the above copyright notice.*",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice.*",
+    "bsd-advert": r"all advertising materials mentioning features or use of this software must display.*",
+    "bsd-endorse": r"neither the name of .* may be used to endorse or promote products.*",
     "bsd-warranty": r"this software is provided by .* \"?as is\"? and any express or implied warranties.*",
+    "bsd-liability": r"in no event shall .* be liable for any direct, indirect.*",
     "cc-by": r".*(licensed|available|released) under (a |the )?(cc[ -]by|creative commons attribution)( licen[sc]e)?( \d\.\d)?( international)?( licen[sc]e)?",
     "cc-by-sa": r".*(licensed|available|released) under (a |the )?(cc[ -]by-sa|creative commons attribution-sharealike)( licen[sc]e)?( \d\.\d)?( international)?( licen[sc]e)?",
     "cc-by-nc": r".*(licensed|available|released) under (a |the )?(cc[ -]by-nc|creative commons attribution-noncommercial)( licen[sc]e)?( \d\.\d)?( international)?( licen[sc]e)?",
     "cc0": r".*(cc0|dedicated to the public domain|released into the public domain).*",
 }
 
+# What the BSD licences begin with.
+BSD = ["copyright-line?", "all-rights-reserved?", "bsd-grant", "bsd-source", "bsd-binary"]
 # Licence and the sentences that show it, in order; "?" marks one that may be missing.
 RULES = [
     ("MIT", ["mit-name?", "copyright-line?", "all-rights-reserved?", "mit-grant", "mit-condition?", "mit-warranty?", "mit-liability?"]),
     ("MIT", ["mit-name"]),
-    ("Apache-2.0", ["apache2-name", "apache2-condition?", "apache2-copy?", "apache2-warranty?", "apache2-terms?"]),
+    ("Apache-2.0", ["apache2-name", "apache2-condition?", "apache2-copy?", "apache2-address?", "apache2-warranty?", "apache2-terms?"]),
     ("GPL-3.0", ["gpl-grant-3", "gpl-warranty?", "gpl-details?"]),
     ("GPL-3.0", ["gpl3-name"]),
     ("GPL-2.0", ["gpl-grant-2", "gpl-warranty?", "gpl-details?"]),
     ("GPL-2.0", ["gpl2-name"]),
-    ("BSD-3-Clause", ["copyright-line?", "all-rights-reserved?", "bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse", "bsd-warranty?"]),
-    ("BSD-2-Clause", ["copyright-line?", "all-rights-reserved?", "bsd-grant", "bsd-source", "bsd-binary", "bsd-warranty?"]),
+    ("BSD-4-Clause", [*BSD, "bsd-advert", "bsd-endorse", "bsd-warranty?", "bsd-liability?"]),
+    ("BSD-3-Clause", [*BSD, "bsd-endorse", "bsd-warranty?", "bsd-liability?"]),
+    ("BSD-2-Clause", [*BSD, "bsd-warranty?", "bsd-liability?"]),
     ("CC-BY", ["cc-by"]),
     ("CC-BY-SA", ["cc-by-sa"]),
     ("CC-BY-NC", ["cc-by-nc"]),
@@ -69,28 +75,45 @@ RULES = [
 
 # Every known sentence has one of these; texts without any are not cut into sentences.
 HINT = re.compile(r"licen[sc]e|copyright|©|\(c\)|rights|warrant|redistribut|permission|liable|public domain|cc0", re.I)
-# A sentence ends at a blank line, or after a stop that is not an initial's. A line end alone ends it only before a
-# capital, digit or mark, since long sentences are wrapped.
-ENDS = re.compile(r"\n\s*\n|(?<=[.!?])(?<!\s[A-Z]\.)\s+|\n(?=\s*[A-Z0-9*©(])")
+# A sentence ends at a blank line, after a stop that is not an initial's, or where the Apache notice has a semicolon.
+# A line end alone ends it only before a capital, digit or mark, since long sentences are wrapped. Comment marks at the
+# start of a line count as space.
+MARKS = r"[ \t]*(?:(?:#+|//+|\*+|;+|--+)(?=\s)[ \t]*)?"
+ENDS = re.compile(
+    rf"\n\s*\n|\n{MARKS}\r?\n|(?<=[.!?])(?<!\s[A-Z]\.)\s+|(?<=;)\s+(?=(?:[#*/;]+\s+)?[Yy]ou may not use)|(?P<line>\n(?={MARKS}[A-Z0-9*©(]))"
+)
+LIST_NUMBER = re.compile(r"[\s#/*;-]*\(?(?:\d{1,2}|[a-z])[.)]")
+# Sentences that begin so may go on after a line end before a capital, as in texts all in capitals.
+OPENING = re.compile(
+    r"permission is hereby|the above copyright|the software is|in no event|apache licen|unless required|you may|this software is"
+    r"|this program is|redistribution|neither the name|all advertising|see the|(this \w+ is |it is )?(released|licensed|distributed|available) under"
+    r"|.*redistribute it"
+)
+# The longest known sentence has some 650 characters.
+LONGEST = 1500
 KNOWN = {name: re.compile(pattern, re.S) for name, pattern in SENTENCES.items()}
 OPTIONAL = "?"
 
 
 def normalised(sentence: str) -> str:
-    """Lower case, plain quotes, single spaces, no comment marks around and no stop at the end."""
+    """Lower case, plain quotes, single spaces, no comment marks, list number or stop at the end."""
     plain = re.sub(r"[“”]|''|``", '"', sentence.lower())
-    return re.sub(r"\s+(?:[#*/;]+\s+)?", " ", plain).strip(" \t\r\n#/*.!;-")
+    plain = re.sub(r"\s+(?:[#*/;]+\s+)*", " ", plain).strip(" \t\r\n#/*.!;-")
+    return re.sub(r"^\(?(?:\d{1,2}|[a-z])[.)] ", "", plain)
 
 
-def sentences(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of every sentence with something in it."""
+def sentences(text: str) -> Iterator[tuple[int, int, bool]]:
+    """(start, end, open) of every sentence with something in it; an open one may go on in the next line."""
     start = 0
     for cut in ENDS.finditer(text):
+        # A list number belongs to the sentence after it.
+        if cut.start() - start < 20 and LIST_NUMBER.fullmatch(text, start, cut.start()):
+            continue
         if text[start : cut.start()].strip():
-            yield start, cut.start()
+            yield start, cut.start(), cut["line"] is not None
         start = cut.end()
     if text[start:].strip():
-        yield start, len(text)
+        yield start, len(text), False
 
 
 def sentence_id(sentence: str) -> str | None:
@@ -103,6 +126,26 @@ def sentence_id(sentence: str) -> str | None:
     return next((name for name, pattern in KNOWN.items() if pattern.fullmatch(plain)), None)
 
 
+def identified(text: str) -> Iterator[tuple[int, int, str | None]]:
+    """(start, end, identifier) of every sentence, with those that go on over line ends in one."""
+    parts = list(sentences(text))
+    at = 0
+    while at < len(parts):
+        start, end, more = parts[at]
+        name = sentence_id(text[start:end])
+        last = at
+        if more and name not in ("copyright-line", "spdx") and OPENING.match(normalised(text[start:end])):
+            for i in range(at + 1, len(parts)):
+                if not more or parts[i][1] - start > LONGEST or sentence_id(text[parts[i][0] : parts[i][1]]):
+                    break
+                whole = sentence_id(text[start : parts[i][1]])
+                if whole and name in (None, whole):
+                    name, last = whole, i
+                more = parts[i][2]
+        yield start, parts[last][1], name
+        at = last + 1
+
+
 def _length(rule: list[str], ids: list[str | None], at: int) -> int:
     """How many identifiers from ``at`` on the rule takes; 0 if it does not fit."""
     start = at
@@ -118,8 +161,8 @@ def find_licences(text: str | None) -> list[dict]:
     """Licences in order of place: licence, start, end (code points) and the sentences' identifiers."""
     if not text or not HINT.search(text):
         return []
-    spans = list(sentences(text))
-    ids = [sentence_id(text[a:b]) for a, b in spans]
+    spans = list(identified(text))
+    ids = [name for _, _, name in spans]
     found, at = [], 0
     while at < len(ids):
         length, licence = max(((_length(rule, ids, at), name) for name, rule in RULES), key=lambda x: x[0]) if ids[at] else (0, "")
