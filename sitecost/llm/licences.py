@@ -74,7 +74,11 @@ RULES = [
 ]
 
 # Every known sentence has one of these; texts without any are not cut into sentences.
-HINT = re.compile(r"licen[sc]e|copyright|©|\(c\)|rights|warrant|redistribut|permission|liable|public domain|cc0", re.I)
+HINT = re.compile(
+    r"licen[sc]e|copyright|©|\(c\)|rights|warrant|redistribut|permission|liable|public\s[\s#*/;]*domain|cc0"
+    r"|gpl|cc[\s-][\s#*/;]*by|creative\s|endorse|advertising",
+    re.I,
+)
 # A sentence ends at a blank line, after a stop that is not an initial's, or where the Apache notice has a semicolon.
 # A line end alone ends it only before a capital, digit or mark, since long sentences are wrapped. Comment marks at the
 # start of a line count as space.

@@ -1,6 +1,9 @@
 """Licences recognised in short notices and in full texts."""
 
-from sitecost.llm.licences import find_licences, scan_licences
+from itertools import product
+from re import _parser
+
+from sitecost.llm.licences import HINT, KNOWN, find_licences, scan_licences
 
 MIT = """Copyright (c) 2020 A. Person. All rights reserved.
 
@@ -88,6 +91,43 @@ def test_standard_texts_are_found_whole():
     assert names("Released under the GNU General Public License, version 2. More text.") == ["GPL-2.0"]
 
 
+def examples(parsed):
+    """Texts that a parsed pattern matches, with each alternative and each optional part present and absent."""
+    found = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            choices = [chr(value)]
+        elif kind == "BRANCH":
+            choices = [text for part in value[1] for text in examples(part)]
+        elif kind == "SUBPATTERN":
+            choices = examples(value[3])
+        elif kind == "MAX_REPEAT":
+            least, most, part = value
+            choices = [text * n for n in {least, min(most, least + 1)} for text in (examples(part) if n else [""])]
+        elif kind == "IN":
+            choices = [chr(v) if str(k) == "LITERAL" else "1" if str(k) == "CATEGORY" else chr(v[0]) for k, v in value]
+        else:
+            assert kind == "ANY"
+            choices = ["x"]
+        found = [a + b for a, b in product(found, dict.fromkeys(choices))]
+    return found
+
+
+def test_every_known_sentence_passes_the_quick_look():
+    for name, pattern in KNOWN.items():
+        for text in examples(_parser.parse(pattern.pattern)):
+            assert pattern.fullmatch(text), (name, text)
+            assert HINT.search(text), (name, text)
+
+
+def test_short_names_are_found():
+    assert names("Released under the GPL v3.") == ["GPL-3.0"]
+    assert names("Distributed under the GNU GPL, version 2.") == ["GPL-2.0"]
+    assert names("Available under CC BY 4.0.") == ["CC-BY"]
+    assert names("Available under Creative\nCommons Attribution 4.0.") == ["CC-BY"]
+
+
 def test_notices():
     assert names("Text.\nReleased under the MIT License.") == ["MIT"]
     assert names("Licensed under the Apache License, Version 2.0.") == ["Apache-2.0"]
