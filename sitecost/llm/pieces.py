@@ -1,8 +1,9 @@
 """Varied but lossless SentencePiece segmentations by seeded merge-dropout.
 
 A word starts as single characters. Candidate merges wait in an agenda, best
-score first, and each one that comes up is skipped when a keyed hash says so.
-The seed therefore gives the segmentation, here and on any other machine, and
+score first, and each one that comes up may be skipped. Every occurrence of a
+word draws its own skips, from a stream that the seed and the document start.
+They therefore give the segmentation, here and on any other machine, and
 another seed gives another one. Characters without a piece become byte pieces,
 so decoding returns the text exactly.
 """
@@ -10,10 +11,13 @@ so decoding returns the text exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import accumulate, chain
+from math import log, log1p
+from random import Random
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +28,11 @@ from pyspark.sql import functions as F
 MARK = "▁"
 # Marks that end a word where no piece has them after a letter or digit.
 STOPS = ".,;:!?%&$#*|)"
-# Segmentations of one word that occurrences choose from.
-VARIANTS = 2
-# Words remembered of each variant; twice as many at most.
+# Words remembered, and as many segmentations with skips; twice as many at most.
 CACHED_WORDS = 200_000
 # Up to this length the agenda is a plain list.
 LONG_WORD = 64
 NEVER = 2**31
-# Drawn patterns of skipped candidates, which a word's keyed hash chooses from.
-MASKS = 65536
 M64 = 2**64 - 1
 
 
@@ -50,18 +50,18 @@ def load_pieces(model_file: str) -> tuple[tuple[str, float], ...]:
 
 
 class Words(dict):
-    """Remembers the ids of words in one variant, and forgets those long unused."""
+    """Remembers what ``find`` gave for a key, and forgets what is long unused."""
 
-    def __init__(self, segmenter: Segmenter, variant: int) -> None:
-        self.segmenter, self.variant = segmenter, variant
-        self.older: dict[str, tuple[int, ...]] = {}
+    def __init__(self, find: Callable[[Any], tuple[tuple[int, ...], int]]) -> None:
+        self.find = find
+        self.older: dict[Any, tuple[tuple[int, ...], int]] = {}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, key: Any) -> tuple[tuple[int, ...], int]:
         if len(self) >= CACHED_WORDS:
             self.older = dict(self)
             self.clear()
-        self[word] = ids = self.older.get(word) or self.segmenter.word(word, self.variant)
-        return ids
+        self[key] = found = self.older.get(key) or self.find(key)
+        return found
 
 
 class Segmenter:
@@ -78,37 +78,32 @@ class Segmenter:
         self.raw = [bytes([int(m[1], 16)]) if m else piece.replace(MARK, " ").encode() for m, (piece, _) in zip(found, pieces)]
         self.seed = seed
         self.dropout = dropout
-        # A candidate comes up once for each pair of neighbours, so a word of n characters has under 2n.
-        drawn = np.random.default_rng(seed & M64).random((MASKS, 2 * LONG_WORD)) < dropout
-        self.masks = [int.from_bytes(row.tobytes(), "little") for row in np.packbits(drawn, axis=1, bitorder="little")]
+        # Candidates up to the next skip are geometrically distributed.
+        self.scale = 1 / log1p(-dropout) if 0 < dropout < 1 else 0.0
         # Parts that no merge joins: words with the spaces before them, line ends, and stops after letters.
         joined = {b for text in self.rank for a, b in zip(text, text[1:]) if a.isalnum()}
         stops = re.escape("".join(c for c in STOPS if c not in joined))
         cut = rf" *[^\W_]+(?=[{stops}])|" if stops else ""
         self.split = re.compile(rf"{cut} *[^ \n]+| +|\n").findall
-        self.variants = [Words(self, variant) for variant in range(VARIANTS if dropout else 1)]
-
-    def _skips(self, word: str, variant: int) -> int:
-        """A number whose bits tell which of a word's candidates are skipped, in the order they come up."""
-        key = xxhash.xxh64_intdigest(word, seed=(self.seed * VARIANTS + variant) & M64)
-        if len(word) <= LONG_WORD:
-            return self.masks[key % MASKS]
-        chosen = np.random.default_rng(key).integers(0, MASKS, len(word) // LONG_WORD + 1).tolist()
-        return int.from_bytes(b"".join(self.masks[i].to_bytes(2 * LONG_WORD // 8, "little") for i in chosen), "little")
-
-    def _merge(self, word: str, variant: int) -> list[str]:
-        """The word's pieces as text."""
+        self.plain = Words(lambda word: self.word(word, iter(()))[:2])
+        self.skipping = Words(lambda key: self.word(key[0], iter(key[1:]))[:2])
+
+    def _merge(self, word: str, skips: Iterator[int]) -> tuple[list[str], int, int]:
+        """The word's pieces as text, how many candidates came up, and the first skip not reached.
+
+        ``skips`` are places in the order in which candidates come up, from 0.
+        """
         if len(word) > LONG_WORD:
-            return self._merge_long(word, variant)
+            return self._merge_long(word, skips)
         rank, part = self.rank.get, list(word)
-        skips = self._skips(word, variant) if self.dropout else 0
+        count, skip = 0, next(skips, NEVER)
         # The agenda is each pair's rank in its place: the least, leftmost first.
         agenda = [rank(a + b, NEVER) for a, b in zip(part, part[1:])]
         while agenda and (best := min(agenda)) != NEVER:
             i = agenda.index(best)
-            skipped, skips = skips & 1, skips >> 1
-            if skipped:
-                agenda[i] = NEVER
+            count += 1
+            if count > skip:
+                agenda[i], skip = NEVER, next(skips, NEVER)
                 continue
             part[i] += part.pop(i + 1)
             del agenda[i]
@@ -116,12 +111,12 @@ class Segmenter:
                 agenda[i] = rank(part[i] + part[i + 1], NEVER)
             if i:
                 agenda[i - 1] = rank(part[i - 1] + part[i], NEVER)
-        return part
+        return part, count, skip
 
-    def _merge_long(self, word: str, variant: int) -> list[str]:
+    def _merge_long(self, word: str, skips: Iterator[int]) -> tuple[list[str], int, int]:
         """The same with a heap, whose time grows little faster than the word."""
         rank = self.rank
-        skips = iter(f"{self._skips(word, variant) if self.dropout else 0:0{4 * len(word)}b}"[::-1])
+        count, skip = 0, next(skips, NEVER)
         part: list[str | None] = list(word)
         before, after = list(range(-1, len(part) - 1)), list(range(1, len(part) + 1))
         agenda = [(rank[pair], i, pair) for i in range(len(part) - 1) if (pair := word[i : i + 2]) in rank]
@@ -130,7 +125,11 @@ class Segmenter:
             _, i, merged = heappop(agenda)
             j = after[i]
             # A candidate is stale once either side has merged with another.
-            if part[i] is None or j >= len(part) or part[i] + part[j] != merged or next(skips) == "1":
+            if part[i] is None or j >= len(part) or part[i] + part[j] != merged:
+                continue
+            count += 1
+            if count > skip:
+                skip = next(skips, NEVER)
                 continue
             part[i], part[j] = merged, None
             after[i] = k = after[j]
@@ -140,27 +139,46 @@ class Segmenter:
                     heappush(agenda, (rank[pair], i, pair))
             if (h := before[i]) >= 0 and (pair := part[h] + merged) in rank:
                 heappush(agenda, (rank[pair], h, pair))
-        return [p for p in part if p is not None]
+        return [p for p in part if p is not None], count, skip
 
-    def word(self, word: str, variant: int) -> tuple[int, ...]:
-        """The ids of a word in one of its variants."""
+    def word(self, word: str, skips: Iterator[int]) -> tuple[tuple[int, ...], int, int]:
+        """The ids of a word, and the rest as from ``_merge``."""
         ids: list[int] = []
-        for piece in self._merge(word, variant):
+        parts, count, skip = self._merge(word, skips)
+        for piece in parts:
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
                 ids.extend(self.bytes_at[b] for b in piece.encode())
-        return tuple(ids)
+        return tuple(ids), count, skip
 
     def encode(self, text: str, document: int = 0) -> np.ndarray:
-        """Piece ids. Words take turns at the variants; ``document`` sets which comes first."""
+        """Piece ids, with skips drawn for each place of the text; ``document`` and the seed start the draws."""
         if not text:
             return np.empty(0, np.int32)
-        words, count = self.split(" " + text), len(self.variants)
-        first = xxhash.xxh64_intdigest(str(document), seed=self.seed & M64)
-        found: list[tuple[int, ...]] = [()] * len(words)
-        for i in range(count):
-            found[i::count] = map(self.variants[(first + i) % count].__getitem__, words[i::count])
+        words, plain = self.split(" " + text), self.plain
+        if not self.dropout:
+            return np.fromiter(chain.from_iterable(plain[word][0] for word in words), np.int32)
+        draw, scale = Random(xxhash.xxh64_intdigest(str(document), seed=self.seed & M64)).random, self.scale
+        found: list[tuple[int, ...]] = []
+        # Candidates of the whole text up to the next skip.
+        gap = int(log(1 - draw()) * scale)
+        for word in words:
+            ids, count = plain[word]
+            if gap >= count:
+                gap -= count
+            elif len(word) > LONG_WORD:
+                later = accumulate(iter(lambda: int(log(1 - draw()) * scale) + 1, 0), initial=gap)
+                ids, count, skip = self.word(word, later)
+                gap = skip - count
+            else:
+                key: tuple[Any, ...] = (word,)
+                while gap < count:
+                    key += (gap,)
+                    ids, count = self.skipping[key]
+                    gap += 1 + int(log(1 - draw()) * scale)
+                gap -= count
+            found.append(ids)
         return np.fromiter(chain.from_iterable(found), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:

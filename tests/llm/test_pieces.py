@@ -48,7 +48,34 @@ def test_both_agendas_merge_alike(vocabulary):
     segmenter = pieces.Segmenter(vocabulary, 0.2, 3)
     for _ in range(300):
         word = "".join(rng.choice("aeinrst") for _ in range(rng.randint(1, pieces.LONG_WORD)))
-        assert segmenter._merge(word, 1) == segmenter._merge_long(word, 1)
+        skips = [i for i in range(2 * len(word)) if rng.random() < 0.2]
+        assert segmenter._merge(word, iter(skips)) == segmenter._merge_long(word, iter(skips))
+
+
+def test_every_occurrence_draws_its_own_skips(vocabulary):
+    segmenter = pieces.Segmenter(vocabulary, 0.1, 1)
+    word = " international"
+    plain, _ = segmenter.plain[word]
+    alone = {tuple(segmenter.encode(word[1:], document).tolist()) for document in range(3000)}
+    assert len(alone) > 10
+    ids = segmenter.encode((word * 20000)[1:], 7).tolist()
+    ends = [i for i, at in enumerate(ids) if segmenter.raw[at].startswith(b" ")] + [len(ids)]
+    drawn = [tuple(ids[a:b]) for a, b in zip(ends, ends[1:])]
+    assert len(drawn) == 20000 and len(set(drawn)) > 10
+    # As frequent as when each candidate is skipped by a draw of its own.
+    rng = random.Random(4)
+    single = [segmenter.word(word, iter([i for i in range(2 * len(word)) if rng.random() < 0.1]))[0] for _ in range(20000)]
+    for found in {*single[:50], plain}:
+        assert abs(drawn.count(found) - single.count(found)) < 400
+
+
+def test_long_words_draw_skips_in_one_go(vocabulary):
+    segmenter = pieces.Segmenter(vocabulary, 0.1, 1)
+    text = "international" * 20000 + " end"
+    found = [segmenter.encode(text, document) for document in (1, 2)]
+    assert all(segmenter.decode(ids) == text for ids in found)
+    assert found[0].tolist() != found[1].tolist()
+    assert len(found[0]) > 1.1 * len(pieces.Segmenter(vocabulary, 0.0, 1).encode(text))
 
 
 def test_rows(spark, vocabulary):
