@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitecost.llm import contamination, language, licences, line_chunks, merkle, pieces, sharding, simhash, wrappers
+from sitecost.llm import (
+    contamination,
+    language,
+    licences,
+    line_chunks,
+    merkle,
+    pieces,
+    private_data,
+    sharding,
+    simhash,
+    vector_codes,
+    whitening,
+    wrappers,
+)
 from sitecost.llm.shared import read_table
 
 SHARDS = 24
@@ -76,3 +89,35 @@ def encoded_documents(spark: SparkSession, path: str) -> DataFrame:
     """Piece ids of every document under one seed of merge-dropout."""
     vocabulary = pieces.load_pieces(vocabulary_file())
     return pieces.encode_documents(read_table(spark, path, "documents"), vocabulary, DROPOUT, SEED)
+
+
+def private_data_spans(spark: SparkSession, path: str) -> DataFrame:
+    """Personal data in every document.
+
+    Counts and ``base_sha256`` are of the plain finds; ``spans`` lists the
+    disguised ones too.
+    """
+    found = private_data.find_personal_data(read_table(spark, path, "documents"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+    counts = [
+        F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        for kind in private_data.KINDS
+    ]
+    digest = F.sha2(private_data.written(plain), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, private_data.written(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """All embeddings along their eight strongest components.
+
+    ``deviation`` is null where it outgrows a long; ``exact_deviation`` never is.
+    """
+    rows = whitening.whiten(read_table(spark, path, "embeddings"), components=8)
+    return rows.withColumn("exact_deviation", F.col("deviation")).withColumn(
+        "deviation", F.col("exact_deviation").try_cast("bigint")
+    )
+
+
+def embedding_codes(spark: SparkSession, path: str) -> DataFrame:
+    """Four-byte codes of all embeddings."""
+    return vector_codes.compress(read_table(spark, path, "embeddings"))
