@@ -100,7 +100,7 @@ def private_data_spans(spark: SparkSession, path: str) -> DataFrame:
     found = private_data.find_personal_data(read_table(spark, path, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
     counts = [
-        F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+        F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
         for kind in private_data.KINDS
     ]
     digest = F.sha2(private_data.written(plain), 256).alias("base_sha256")
