@@ -3,9 +3,9 @@
 Codebooks are fitted by rounds of nearest-entry assignment and averaging over
 all vectors. The distances of every part to a few fixed pivots are worked out
 once. By the triangle inequality, the difference between a part's and an
-entry's distance to a pivot is never more than the distance between the two, so
-entries are tried in the order of these bounds and most are never compared.
-Comparisons themselves are exact, in whole numbers.
+entry's distance to a pivot is never more than the distance between the two.
+The entry with the least bound is therefore compared first, and afterwards only
+entries whose bound is within that distance. Comparisons are exact, in whole numbers.
 """
 
 from __future__ import annotations
@@ -27,10 +27,8 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 PIVOTS = 8
-# Entries compared at once before the bounds are used to rule out the others.
-FIRST = 8
-# Rows whose bounds are held at once.
-BLOCK = 1024
+# Rows compared at once, with every entry that the bounds leave to one of them.
+BLOCK = 256
 
 
 def distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -38,6 +36,15 @@ def distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(((rows[:, None, :] - points) ** 2).sum(2).astype(np.float64))
 
 
+def squared_distances(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Exact squared distance of every row to every point, for whole numbers."""
+    largest = max(int(np.abs(rows).max(initial=0)), int(np.abs(points).max(initial=0)))
+    if 4 * rows.shape[1] * largest**2 < 2**53:
+        # Doubles hold all these whole numbers, and their matrix product is much faster.
+        rows, points = rows.astype(np.float64), points.astype(np.float64)
+    return (rows**2).sum(1)[:, None] - 2 * (rows @ points.T) + (points**2).sum(1)
+
+
 def spread_out(points: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` of the points, each the farthest from those before it."""
     chosen = [points[0]]
@@ -59,33 +66,26 @@ class Codebook:
         """(entry, squared distance) nearest to each row; of equal ones the lowest entry."""
         entries_to_pivots = distances(self.entries, self.pivots)
         codes, errors = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+        # Rows near the same pivot need much the same entries.
+        order = np.lexsort((to_pivots.min(1), to_pivots.argmin(1)))
         for start in range(0, len(rows), BLOCK):
-            at = slice(start, start + BLOCK)
+            at = order[start : start + BLOCK]
             codes[at], errors[at] = self._nearest(rows[at], to_pivots[at], entries_to_pivots)
         return codes, errors
 
     def _nearest(self, rows: np.ndarray, to_pivots: np.ndarray, entries_to_pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         bounds = np.zeros((len(rows), len(self.entries)))
         for pivot in range(len(self.pivots)):
-            np.maximum(bounds, np.abs(to_pivots[:, pivot, None] - entries_to_pivots[:, pivot]), out=bounds)
-        # Roots are rounded; the bound stays below the true distance.
-        bounds -= 1e-12 * (to_pivots.max(initial=0) + entries_to_pivots.max(initial=0))
-        count = min(FIRST, len(self.entries))
-        first = np.argpartition(bounds, count - 1, axis=1)[:, :count]
-        squares = ((rows[:, None, :] - self.entries[first]) ** 2).sum(2)
-        best = squares.min(1)
-        codes = np.where(squares == best[:, None], first, len(self.entries)).min(1)
-        np.put_along_axis(bounds, first, np.inf, axis=1)
-        row, entry = np.nonzero(bounds <= np.sqrt(best.astype(np.float64))[:, None] * (1 + 1e-12))
-        if len(row):
-            squares = ((rows[row] - self.entries[entry]) ** 2).sum(1)
-            starts = np.flatnonzero(np.diff(row, prepend=-1))
-            rest = np.minimum.reduceat(squares, starts)
-            tied = np.where(squares == np.repeat(rest, np.diff(starts, append=len(row))), entry, len(self.entries))
-            found, rows_left = np.minimum.reduceat(tied, starts), row[starts]
-            better = (rest < best[rows_left]) | ((rest == best[rows_left]) & (found < codes[rows_left]))
-            codes[rows_left[better]], best[rows_left[better]] = found[better], rest[better]
-        return codes, best
+            apart = np.subtract.outer(to_pivots[:, pivot], entries_to_pivots[:, pivot])
+            np.maximum(bounds, np.abs(apart, out=apart), out=bounds)
+        likely = self.entries[bounds.argmin(1)]
+        reach = np.sqrt(((rows - likely) ** 2).sum(1).astype(np.float64))
+        # Roots are rounded, so entries just out of reach are compared too.
+        reach += 1e-12 * (reach + to_pivots.max(initial=0) + entries_to_pivots.max(initial=0))
+        needed = np.flatnonzero((bounds <= reach[:, None]).any(0))
+        squares = squared_distances(rows, self.entries[needed])
+        nearest = squares.argmin(1)
+        return needed[nearest], squares[np.arange(len(rows)), nearest].astype(np.int64)
 
 
 def _assign(books: list[Codebook], batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
