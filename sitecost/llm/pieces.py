@@ -14,8 +14,9 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import accumulate, chain
+from itertools import accumulate, chain, repeat
 from math import log, log1p
+from operator import add
 from random import Random
 from typing import Any
 
@@ -52,15 +53,18 @@ def load_pieces(model_file: str) -> tuple[tuple[str, float], ...]:
 class Words(dict):
     """Remembers what ``find`` gave for a key, and forgets what is long unused."""
 
-    def __init__(self, find: Callable[[Any], tuple[tuple[int, ...], int]]) -> None:
+    def __init__(self, find: Callable[[Any], tuple]) -> None:
         self.find = find
-        self.older: dict[Any, tuple[tuple[int, ...], int]] = {}
+        self.older: dict[Any, tuple] = {}
 
-    def __missing__(self, key: Any) -> tuple[tuple[int, ...], int]:
+    def __missing__(self, key: Any) -> tuple:
+        return self.keep(key, self.older.get(key) or self.find(key))
+
+    def keep(self, key: Any, found: tuple) -> tuple:
         if len(self) >= CACHED_WORDS:
             self.older = dict(self)
             self.clear()
-        self[key] = found = self.older.get(key) or self.find(key)
+        self[key] = found
         return found
 
 
@@ -98,19 +102,20 @@ class Segmenter:
         rank, part = self.rank.get, list(word)
         count, skip = 0, next(skips, NEVER)
         # The agenda is each pair's rank in its place: the least, leftmost first.
-        agenda = [rank(a + b, NEVER) for a, b in zip(part, part[1:])]
-        while agenda and (best := min(agenda)) != NEVER:
+        agenda = list(map(rank, map(add, part, part[1:]), repeat(NEVER)))
+        agenda.append(NEVER)
+        while (best := min(agenda)) != NEVER:
             i = agenda.index(best)
             count += 1
             if count > skip:
                 agenda[i], skip = NEVER, next(skips, NEVER)
                 continue
-            part[i] += part.pop(i + 1)
+            part[i] = merged = part[i] + part.pop(i + 1)
             del agenda[i]
-            if i < len(agenda):
-                agenda[i] = rank(part[i] + part[i + 1], NEVER)
+            if i + 1 < len(part):
+                agenda[i] = rank(merged + part[i + 1], NEVER)
             if i:
-                agenda[i - 1] = rank(part[i - 1] + part[i], NEVER)
+                agenda[i - 1] = rank(part[i - 1] + merged, NEVER)
         return part, count, skip
 
     def _merge_long(self, word: str, skips: Iterator[int]) -> tuple[list[str], int, int]:
@@ -143,8 +148,11 @@ class Segmenter:
 
     def word(self, word: str, skips: Iterator[int]) -> tuple[tuple[int, ...], int, int]:
         """The ids of a word, and the rest as from ``_merge``."""
-        ids: list[int] = []
         parts, count, skip = self._merge(word, skips)
+        try:
+            return tuple(map(self.ids.__getitem__, parts)), count, skip
+        except KeyError:  # characters without a piece
+            ids: list[int] = []
         for piece in parts:
             if piece in self.ids:
                 ids.append(self.ids[piece])
@@ -164,14 +172,21 @@ class Segmenter:
         # Candidates of the whole text up to the next skip.
         gap = int(log(1 - draw()) * scale)
         for word in words:
-            ids, count = plain[word]
-            if gap >= count:
+            known = plain.get(word)
+            if known is None and word in plain.older:
+                known = plain[word]
+            if known and gap >= known[1]:
+                ids, count = known
                 gap -= count
-            elif len(word) > LONG_WORD:
+            elif not known or len(word) > LONG_WORD:
+                # Many words never come again, so a new one is segmented once, with its skips.
                 later = accumulate(iter(lambda: int(log(1 - draw()) * scale) + 1, 0), initial=gap)
                 ids, count, skip = self.word(word, later)
+                if gap >= count:
+                    plain.keep(word, (ids, count))
                 gap = skip - count
             else:
+                count = known[1]
                 key: tuple[Any, ...] = (word,)
                 while gap < count:
                     key += (gap,)
