@@ -4,6 +4,10 @@ Every two neighbouring lines with something in them are a chunk, so chunks
 overlap and each depends on its own lines alone. A repeated passage of several
 lines is therefore found whole, whatever stands around it in each document. A
 line of fifty words or more is a passage by itself and also a chunk.
+
+Short lines such as closing brackets or the answers of a form repeat everywhere
+without being a passage. Repeated chunks that touch are therefore joined, and
+only go if they have ``PASSAGE_WORDS`` words together.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from sitecost.llm.shared import cut_lineage, text_hash
 
 LONG_LINE_WORDS = 50
+PASSAGE_WORDS = 30
 
 
 def _bound(value: Column, use) -> Column:
@@ -56,13 +61,29 @@ def chunks(text: Column) -> Column:
     return _bound(_lines(text), cut)
 
 
+def _passages(lines: Column, spans: Column) -> Column:
+    """Line spans joined where they share a line, as array<struct<at, end>>, without those of too few words."""
+
+    def joined(ordered: Column) -> Column:
+        # Ends never fall along the order, as spans are neighbouring lines or single ones.
+        starts = F.filter(ordered, lambda s, i: (i == 0) | (s["at"] > F.get(ordered, i - 1)["end"]))
+        ends = F.filter(ordered, lambda s, i: F.coalesce(F.get(ordered, i + 1)["at"] > s["end"], F.lit(True)))
+        return F.zip_with(starts, ends, lambda a, b: F.struct(a["at"].alias("at"), b["end"].alias("end")))
+
+    def words(s: Column) -> Column:
+        return F.regexp_count(F.array_join(F.slice(lines, s["at"] + 1, s["end"] - s["at"] + 1), "\n"), F.lit(r"\S+"))
+
+    return F.filter(_bound(F.array_sort(spans), joined), lambda s: words(s) >= PASSAGE_WORDS)
+
+
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with every passage kept only where it comes first.
 
     First means the smallest doc_id, and the first place within it. All other
-    places lose the passage; the rest of the text stays byte for byte. The
-    first place of a line is never lost, as no earlier chunk can hold it. Adds
-    ``removed_chunks``, which counts overlapping chunks one by one. Null texts
+    places lose the passage if it has ``PASSAGE_WORDS`` words; the rest of the
+    text stays byte for byte. The first place of a line is never lost, as no
+    earlier chunk can hold it. Adds ``removed_chunks``, the number of passages
+    removed, where overlapping chunks count as one. Null texts
     and rows without a doc_id stay as they are. Repeated rows count as one
     document; different texts under one doc_id count as different documents, in
     the order of their hashes. An empty table gives an empty result; other
@@ -83,14 +104,20 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
 
     same = (docs["doc_id"] == lists["doc_id"]) & (text_hash(docs) == lists["text_hash"])
     joined, places = docs.join(lists, same, "left"), lists["_gone"]
-    lost = F.flatten(F.transform(places, lambda span: F.sequence(span["at"], span["end"])))
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
-        return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
-
-    text = F.when(places.isNull(), docs["text"]).otherwise(_bound(_lines(docs["text"]), rest))
-    return joined.select(
+        def cut(passages: Column) -> Column:
+            lost = F.flatten(F.transform(passages, lambda span: F.sequence(span["at"], span["end"])))
+            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
+            text = F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
+            return F.struct(text.alias("text"), F.size(passages).alias("removed"))
+
+        return _bound(_passages(lines, places), cut)
+
+    found = joined.withColumn("_rest", F.when(places.isNotNull(), _bound(_lines(docs["text"]), rest)))
+    changed = found["_rest"]["removed"] > 0
+    text = F.when(changed, found["_rest"]["text"]).otherwise(docs["text"])
+    return found.select(
         *(text.alias(c) if c == "text" else docs[c] for c in docs.columns),
-        F.coalesce(F.size(places), F.lit(0)).alias("removed_chunks"),
+        F.coalesce(found["_rest"]["removed"], F.lit(0)).alias("removed_chunks"),
     )

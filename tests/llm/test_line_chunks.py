@@ -30,6 +30,18 @@ def places(text):
     return [(a, b, "\n".join(lines[a : b + 1])) for a, b in sorted(spans)]
 
 
+def passages(text, spans):
+    """``spans`` joined where they share a line, less those under 30 words."""
+    runs = []
+    for a, b in sorted(spans):
+        if runs and a <= runs[-1][1]:
+            runs[-1][1] = max(b, runs[-1][1])
+        else:
+            runs.append([a, b])
+    lines = text.split("\n")
+    return [(a, b) for a, b in runs if len(" ".join(lines[a : b + 1]).split()) >= 30]
+
+
 def test_passages_stay_only_where_they_come_first(spark):
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in texts.items()], SCHEMA)
@@ -38,16 +50,18 @@ def test_passages_stay_only_where_they_come_first(spark):
         if texts[i] is None:
             expected[i] = None
             continue
-        lost = set()
+        spans = []
         for a, b, passage in places(texts[i]):
             owner, end = first.setdefault(passage, (i, b))
             if owner != i or a > end:
-                lost |= set(range(a, b + 1))
-                removed += 1
+                spans.append((a, b))
+        runs = passages(texts[i], spans)
+        removed += len(runs)
+        lost = {at for a, b in runs for at in range(a, b + 1)}
         expected[i] = "\n".join(line for at, line in enumerate(texts[i].split("\n")) if at not in lost)
     got = without_repeated_chunks(docs).collect()
     assert {r.doc_id: r.text for r in got} == expected
-    assert sum(r.removed_chunks for r in got) == removed > 30
+    assert sum(r.removed_chunks for r in got) == removed > 20
     assert {r._gone for r in got} == {"x"}
 
 
@@ -65,6 +79,15 @@ def test_short_lines_shared_by_different_documents_are_removed_whole(spark):
     assert {r.doc_id: r.text for r in got} == expected
 
 
+def test_short_lines_that_many_documents_share_stay(spark):
+    ends = ["                        }", "                    }", "                }", "            }", "}"]
+    code = [f"void run{i}() {{\n    call({i});\n" + "\n".join(ends) for i in range(3)]
+    form = "Do you smoke?\nYes\nNo\nDo you drive?\nYes\nNo"
+    rows = [(i, text, None, None) for i, text in enumerate([*code, form, form + "\nThanks"])]
+    got = without_repeated_chunks(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.text, r.removed_chunks) for r in got} == {(r[0], r[1], 0) for r in rows}
+
+
 def test_long_line_repeated_among_others_is_removed(spark):
     passage = " ".join(f"p{i}" for i in range(55))
     docs = spark.createDataFrame([(1, f"a\n{passage}\nb", None, None), (2, f"c\n{passage}\nd", None, None)], SCHEMA)
