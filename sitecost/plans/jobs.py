@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecost.functions.labels import situation_label, stage_label, status_label
 from sitecost.operators import amendments as am
-from sitecost.operators import codes, history
+from sitecost.operators import activity, codes, descriptions, history
 from sitecost.operators import items as it
 from sitecost.operators import measurements as ms
 from sitecost.operators import quality as qa
@@ -356,6 +356,26 @@ def suggest_plan_links(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def match_item_descriptions(spark: SparkSession, path: str, min_similarity: float = 0.6) -> DataFrame:
+    """A catalog input for every item with an unknown code, by likeness of description."""
+    t = Tables.load(spark, path)
+    return shape(
+        descriptions.match_item_descriptions(t.contract_items, t.input_catalog, min_similarity),
+        "company_id int, contract_id bigint, item_no int, input_code string, catalog_code string, "
+        "similarity double, n_equal bigint",
+    )
+
+
+def contract_activity_spans(spark: SparkSession, path: str, max_gap_days: int = 45) -> DataFrame:
+    """Working periods of every contract and the idle days between them."""
+    t = Tables.load(spark, path)
+    return shape(
+        activity.contract_activity_spans(t.measurements, t.progress_records, max_gap_days),
+        "company_id int, contract_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, "
+        "n_measurements bigint, idle_days int",
+    )
+
+
 def price_in_force_audit(spark: SparkSession, path: str) -> DataFrame:
     """Approved lines priced other than their item on the day of the measurement, and the money at stake."""
     t = Tables.load(spark, path)
