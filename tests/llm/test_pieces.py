@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 
 from sitecost.llm import pieces
@@ -43,32 +44,58 @@ def test_dropout_varies_by_seed_and_decodes_exactly(vocabulary):
     assert len(seen) > 3
 
 
-def test_both_agendas_merge_alike(vocabulary):
+def plain_merge(segmenter, word, skip):
+    """One word merged pair by pair; ``skip`` decides on every candidate that comes up."""
+    part, skipped = list(word), set()
+    while True:
+        pairs = [(segmenter.rank[a + b], i) for i, (a, b) in enumerate(zip(part, part[1:])) if a + b in segmenter.rank]
+        starts = [sum(map(len, part[:i])) for i in range(len(part))]
+        waiting = [(rank, i) for rank, i in pairs if (starts[i], rank) not in skipped]
+        if not waiting:
+            return tuple(part)
+        rank, i = min(waiting)
+        if skip():
+            skipped.add((starts[i], rank))
+        else:
+            part[i : i + 2] = [part[i] + part[i + 1]]
+
+
+def test_words_merge_alike_in_columns_and_singly(vocabulary):
     rng = random.Random(8)
     segmenter = pieces.Segmenter(vocabulary, 0.2, 3)
     for _ in range(300):
-        word = "".join(rng.choice("aeinrst") for _ in range(rng.randint(1, pieces.LONG_WORD)))
-        skips = [i for i in range(2 * len(word)) if rng.random() < 0.2]
-        assert segmenter._merge(word, iter(skips)) == segmenter._merge_long(word, iter(skips))
+        word = "".join(rng.choice("aeinrstq") for _ in range(rng.randint(2, pieces.COLUMN_ROWS[-1])))
+        key = rng.getrandbits(64)
+        part = np.full((len(word) + 1, 1), segmenter.other, np.int32)
+        part[:-1, 0] = [segmenter.node[c] for c in word]
+        segmenter._merge_columns(part, np.array([key], np.uint64))
+        assert part[:-1, 0].tolist() == segmenter._merge_long(word, key)
 
 
 def test_every_occurrence_draws_its_own_skips(vocabulary):
     segmenter = pieces.Segmenter(vocabulary, 0.1, 1)
     word = " international"
-    plain, _ = segmenter.plain[word]
     alone = {tuple(segmenter.encode(word[1:], document).tolist()) for document in range(3000)}
     assert len(alone) > 10
     ids = segmenter.encode((word * 20000)[1:], 7).tolist()
-    ends = [i for i, at in enumerate(ids) if segmenter.raw[at].startswith(b" ")] + [len(ids)]
-    drawn = [tuple(ids[a:b]) for a, b in zip(ends, ends[1:])]
+    texts = [segmenter.raw[at].decode() for at in ids]
+    ends = [i for i, text in enumerate(texts) if text.startswith(" ")] + [len(ids)]
+    drawn = [tuple(texts[a:b]) for a, b in zip(ends, ends[1:])]
     assert len(drawn) == 20000 and len(set(drawn)) > 10
     # As frequent as when each candidate is skipped by a draw of its own.
     rng = random.Random(4)
-    single = [segmenter.word(word, iter([i for i in range(2 * len(word)) if rng.random() < 0.1]))[0] for _ in range(20000)]
-    for found in {*single[:50], plain}:
+    single = [plain_merge(segmenter, word, lambda: rng.random() < 0.1) for _ in range(20000)]
+    for found in {*single[:50], plain_merge(segmenter, word, lambda: False)}:
         assert abs(drawn.count(found) - single.count(found)) < 400
 
 
+def test_texts_encode_alike_together_and_alone(vocabulary):
+    segmenter = pieces.Segmenter(vocabulary, 0.1, 1)
+    ids, at = segmenter.encode_all(TEXTS, list(range(len(TEXTS))))
+    for i, text in enumerate(TEXTS):
+        assert ids[at[i] : at[i + 1]].tolist() == segmenter.encode(text, i).tolist()
+
+
 def test_long_words_draw_skips_in_one_go(vocabulary):
     segmenter = pieces.Segmenter(vocabulary, 0.1, 1)
     text = "international" * 20000 + " end"
