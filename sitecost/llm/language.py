@@ -4,8 +4,13 @@ A text is the mean of the embeddings of its subwords (three and four characters,
 word ends included, hashed into a fixed table), and a linear softmax over that
 mean gives the language. Both are trained by stochastic gradient descent in
 numpy on a bounded sample of labelled texts. Part of the sample sets a
-temperature, so that scores are probabilities, and the score below which a
-text is rejected as none of the learned languages.
+temperature, so that scores are probabilities.
+
+The softmax always favours some learned language, so it cannot tell that a text
+is in none of them. That is judged by how common the text's subwords are in the
+learned languages. Texts of the sample calibrate the limit: each language in
+turn is taken for unknown, and the limit lies between how common its subwords
+then look and how common those of known languages do.
 """
 
 from __future__ import annotations
@@ -23,14 +28,12 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 17
 DIMENSIONS = 16
 EPOCHS = 8
-# A training sample holds about so many texts, each up to so many characters.
+# A training sample holds about so many texts, an equal share from each language, each up to so many characters.
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 50_000
-# Share of rightly labelled texts that rejection may cost. A text in several
-# learned languages is not foreign, so no score is rejected that is over 1.4
-# times what each language gets when nothing speaks for any.
+# Share of texts in known languages that rejection may cost, and of texts in unknown ones that it may miss.
 REJECTED_SHARE = 0.001
-HIGHEST_REJECTED = 1.4
+MISSED_SHARE = 0.05
 UNKNOWN = "und"
 SPACE = 32
 
@@ -56,24 +59,29 @@ def subwords(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """``table`` holds each subword's share of every language's score."""
+    """``table`` holds each subword's share of every language's score, and last how common it is (log)."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    threshold: float = 0.0
+    least_common: float = -np.inf
+
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """Language, probability, and whether the text is in none of the learned languages.
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and probability; ``und`` and 0 when there is nothing to tell it from."""
+        ``und`` and 0 when there is nothing to tell the language from. Such a
+        text is rejected, unless no language was learned at all.
+        """
         at = subwords(text)
         if not len(at) or not self.languages:
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, bool(self.languages)
         # Blocks bound the memory that a very long text takes.
         total = sum(self.table[at[i : i + 65536]].sum(axis=0, dtype=np.float64) for i in range(0, len(at), 65536))
-        p = _softmax((total / len(at) + self.bias) / self.temperature)
+        mean = total / len(at)
+        p = _softmax((mean[:-1] + self.bias) / self.temperature)
         best = int(p.argmax())
-        return self.languages[best], float(p[best])
+        return self.languages[best], float(p[best]), bool(mean[-1] < self.least_common)
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -81,12 +89,30 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+def _common(shares: np.ndarray) -> np.ndarray:
+    """Log of how common each subword is in the language that has it most; a row of ``shares`` is a language."""
+    return np.log(shares.max(axis=0, initial=0) + 0.05 / shares.shape[1]).astype(np.float32)
+
+
+def _limit(shares: np.ndarray, texts: list[tuple[np.ndarray, int]]) -> float:
+    """How common a text's subwords must be on average for it to be in a known language."""
+    common = _common(shares)
+    known = float(np.quantile([common[at].mean() for at, _ in texts], REJECTED_SHARE))
+    unknown = []
+    for language in range(len(shares)) if len(shares) > 1 else ():
+        others = _common(np.delete(shares, language, axis=0))
+        if left_out := [others[at].mean() for at, label in texts if label == language]:
+            unknown.append(float(np.quantile(left_out, 1 - MISSED_SHARE)))
+    # Where the two overlap, texts in known languages are kept.
+    return min(known, (known + max(unknown)) / 2) if unknown else known
+
+
 def fit(texts: list[str], labels: list[str], seed: int = 7) -> Model:
     """Train on labelled texts; every fifth one calibrates instead."""
     languages = sorted(set(labels))
     known = [(at, languages.index(label)) for text, label in zip(texts, labels) if len(at := subwords(text))]
     if not known:
-        return Model([], np.zeros((0, 0)), np.zeros(0))
+        return Model([], np.zeros((0, 1)), np.zeros(0))
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(known))
     held, used = order[::5] if len(known) >= 50 else order, order[np.arange(len(order)) % 5 > 0] if len(known) >= 50 else order
@@ -117,22 +143,28 @@ def fit(texts: list[str], labels: list[str], seed: int = 7) -> Model:
     truth = np.array([known[i][1] for i in held])
     loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(truth)), truth] + 1e-12).mean()
     temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
-    p = _softmax(scores / temperature)
-    right = p.max(axis=1)[p.argmax(axis=1) == truth]
-    threshold = min(HIGHEST_REJECTED / len(languages), float(np.quantile(right, REJECTED_SHARE))) if len(right) else 0.0
-    return Model(languages, table, bias, temperature, threshold)
+    common = np.zeros((len(languages), 1 << BUCKET_BITS))
+    for at, mean, label in rows:
+        common[label, at] += mean
+    common /= np.maximum(common.sum(axis=1, keepdims=True), 1e-9)
+    least = _limit(common, [known[i] for i in held])
+    return Model(languages, np.column_stack((table, _common(common))), bias, temperature, least)
 
 
 def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> Model:
     """Fit on about ``sample_rows`` rows with text and lang, chosen by a hash of doc_id.
 
-    Longer texts than ``sample_chars`` do not train. Only this sample reaches
-    the Spark driver, so its size is bounded whatever the table's.
+    Every language gives the same number of rows, or all it has, so rare ones
+    are learned too. Longer texts than ``sample_chars`` do not train. Only this
+    sample reaches the Spark driver, so its size is bounded whatever the table's.
     """
-    usable = labelled.where("lang is not null and text is not null").where(F.length("text") <= sample_chars)
-    total = labelled.where("lang is not null").count()
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(2**30)) < int(2**30 * min(1.0, sample_rows / max(total, 1)))
-    rows = sorted(usable.where(draw).select("doc_id", "text", "lang").collect(), key=lambda r: (r["doc_id"] or 0, r["text"]))
+    labelled = labelled.where("lang is not null")
+    counts = labelled.groupBy("lang").agg(F.count("*").alias("_rows"))
+    each = sample_rows / max(counts.count(), 1)
+    usable = labelled.where("text is not null").where(F.length("text") <= sample_chars).select("doc_id", "text", "lang")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(2**30)) < F.lit(2**30 * each) / F.col("_rows")
+    usable = usable.join(counts, "lang").where(draw)
+    rows = sorted(usable.select("doc_id", "text", "lang").collect(), key=lambda r: (r["doc_id"] or 0, r["text"]))
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
 
@@ -141,8 +173,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     ``lang_pred`` is a learned language, or ``und`` with score 0 when the text
     is null or has no letter (or nothing was learned). ``rejected`` marks those
-    and texts that score under the model's threshold. Repeated rows stay; other
-    columns are not read; an empty table gives an empty result.
+    and texts whose subwords are too rare in all learned languages; a model
+    that learned nothing rejects nothing. Repeated rows stay; other columns are
+    not read; an empty table gives an empty result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +183,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             found = [model.predict(text) for text in batch.column("text").to_pylist()]
             columns = [
                 batch.column("doc_id"),
-                pa.array([name for name, _ in found], pa.string()),
-                pa.array([score for _, score in found], pa.float64()),
-                pa.array([name == UNKNOWN or score < model.threshold for name, score in found], pa.bool_()),
+                pa.array([name for name, _, _ in found], pa.string()),
+                pa.array([score for _, score, _ in found], pa.float64()),
+                pa.array([rejected for _, _, rejected in found], pa.bool_()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang_pred", "score", "rejected"])
 

@@ -54,3 +54,9 @@ def test_run_encodes_what_all_stages_keep(spark, corpus):
     assert encoded.where("not lossless or ids is null").count() == 0
     assert encoded.where("doc_id = -1").count() == encoded.where("doc_id = -2").count() == 1
     assert encoded.count() > 100
+
+
+def test_documents_stay_where_no_language_was_learned(spark, corpus):
+    docs = spark.createDataFrame([(1, "some text", None, "a", 9), (2, None, None, None, None)], SCHEMA)
+    assert corpus_pipeline.keep_known_languages(spark, docs, corpus).count() == 2
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), corpus).count() == 0

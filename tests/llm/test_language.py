@@ -1,7 +1,10 @@
 """Held-out accuracy and rejection on languages made up for the test."""
 
+import os
 import random
 
+import pytest
+
 from sitecost.llm import language
 
 SYLLABLES = {"aa": "ka lo mi tu re".split(), "bb": "sch ung ver ein keit".split(), "cc": "ção nh lh es ou".split()}
@@ -34,5 +37,30 @@ def test_sample_is_bounded_and_empty_tables_work(spark):
     docs = spark.createDataFrame(list(texts(500, 3)), "doc_id bigint, text string, lang string")
     assert language.train(docs, sample_rows=60).languages == ["aa", "bb", "cc"]
     empty = language.train(docs.limit(0))
-    assert empty.predict("ka lo") == ("und", 0.0)
+    assert empty.predict("ka lo") == ("und", 0.0, False)
     assert language.identify(docs.limit(0), empty).collect() == []
+
+
+def test_rare_languages_are_sampled(spark):
+    rows = [(i, "ka lo mi tu", "aa") for i in range(5000)] + [(i, "sch ung ver ein", "bb") for i in range(5000, 5010)]
+    model = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample_rows=40)
+    assert model.languages == ["aa", "bb"]
+
+
+@pytest.mark.parametrize("unknown", ["en", "de", "es"])
+def test_texts_in_a_language_not_learned_are_rejected(spark, unknown):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    docs = docs.where("lang is not null and text is not null")
+    model = language.train(docs.where("doc_id % 3 > 0").where(docs["lang"] != unknown))
+    found = language.identify(docs.where("doc_id % 3 = 0"), model).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    foreign = [r.rejected for r in found if r.lang == unknown]
+    known = [r.rejected for r in found if r.lang != unknown]
+    assert sum(foreign) >= 0.9 * len(foreign) > 0
+    assert sum(known) <= 0.01 * len(known) + 1
+
+
+def test_parts_in_several_learned_languages_are_no_unknown_language():
+    rows = list(texts(400, 5))
+    model = language.fit([text for _, text, _ in rows], [name for _, _, name in rows])
+    mixed = [" ".join(rows[i + k][1] for k in range(5)) for i in range(0, 300, 5)]
+    assert not any(model.predict(text)[2] for text in mixed)
