@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitecost.functions.labels import situation_label, stage_label, status_label
 from sitecost.operators import amendments as am
-from sitecost.operators import activity, codes, descriptions, history
+from sitecost.operators import activity, codes, descriptions, history, strays
 from sitecost.operators import items as it
 from sitecost.operators import measurements as ms
 from sitecost.operators import quality as qa
@@ -376,6 +376,15 @@ def contract_activity_spans(spark: SparkSession, path: str, max_gap_days: int =
     )
 
 
+def match_stray_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Measurement numbers without a header, with the header their lines probably belong to."""
+    t = Tables.load(spark, path)
+    return shape(
+        strays.match_stray_lines(t.measurement_items, t.measurements),
+        "company_id int, contract_id bigint, measurement_no int, n_lines bigint, header_measurement_no int, header_status int",
+    )
+
+
 def price_in_force_audit(spark: SparkSession, path: str) -> DataFrame:
     """Approved lines priced other than their item on the day of the measurement, and the money at stake."""
     t = Tables.load(spark, path)
