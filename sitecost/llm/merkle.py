@@ -59,10 +59,26 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Positions from 0 of the paragraphs of ``a`` whose branch ``b`` lacks."""
+    """Positions from 0 of the paragraphs of ``a`` whose branch ``b`` lacks.
+
+    Lacking branches are dealt into about as many groups as each then holds, so
+    that a text of very many lines takes little longer per line. An edited
+    paragraph of a single piece goes unnoticed in the rare case that the 32 bits
+    kept of it equal those of another such paragraph in ``b``.
+    """
     old, new = (_branches(mark, ";|") for mark in (a, b))
-    at = F.transform(old, lambda branch, i: F.when(~F.array_contains(new, branch), i))
-    return F.array_compact(at)
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+
+    def positions(both: Column) -> Column:
+        old, lacking = both["old"], both["lacking"]
+        n = F.ceil(F.sqrt(F.size(lacking) + 1)).cast("int")
+        group = lambda branch: F.pmod(F.xxhash64(branch), n).cast("int")
+        groups = F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.filter(lacking, lambda branch: group(branch) == k))
+        found = lambda dealt: F.transform(old, lambda branch, i: F.when(F.array_contains(dealt[group(branch)], branch), i))
+        return F.array_compact(once(groups, found))
+
+    split = once(F.struct(old.alias("old"), new.alias("new")), lambda s: F.struct(s["old"].alias("old"), F.array_except(s["old"], s["new"]).alias("lacking")))
+    return once(split, positions)
 
 
 def _next_lower(buckets: DataFrame) -> DataFrame:

@@ -37,10 +37,11 @@ def canonical_url(url: Column) -> Column:
     """Lower-case scheme and host; no fragment, default port or closing slash; sorted query."""
     bare = F.regexp_replace(F.trim(url), "#.*$", "")
     part = lambda i: F.regexp_extract(bare, URL_PARTS, i)
-    host = F.regexp_replace(F.lower(part(2)), r":(80|443)?$", "")
+    site = F.concat(F.lower(part(1)), F.lit("://"), F.lower(part(2)))
+    site = F.regexp_replace(site, r"^(http://.*):80$|^(https://.*):443$|^(.*):$", "$1$2$3")
     query = F.array_join(F.array_sort(F.split(part(4), "&")), "&")
     return F.concat(
-        F.lower(part(1)), F.lit("://"), host, F.regexp_replace(part(3), "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")
+        site, F.regexp_replace(part(3), "/+$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")
     )
 
 

@@ -52,6 +52,15 @@ def test_branches_locate_an_edit(spark):
     assert 0.9 < near < 1
 
 
+def test_edits_of_a_text_with_very_many_lines_are_located(spark):
+    # Several pieces a line, as the 32 bits kept of a single piece may equal another line's.
+    lines = [" ".join(f"{i % 90_000}w{j}" for j in range(24)) for i in range(100_000)]
+    changed = [line.replace("w", "x") if i % 2 else line for i, line in enumerate(lines)]
+    df = spark.createDataFrame([("\n".join(lines), "\n".join(changed))], "a string, b string")
+    where = df.select(merkle.changed_paragraphs(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))).first()[0]
+    assert where == list(range(1, 100_000, 2))
+
+
 def test_single_repeated_and_missing_rows(spark):
     one = merkle.edited_fingerprints(rows(spark, {9: "abcd"})).first()
     assert one.edited_sha256 == sha("abab") and one.near_next == 1.0

@@ -41,6 +41,13 @@ def test_canonical_urls(spark):
     assert len(set(found[:3])) == 1 and found[3] not in found[:3] and found[4] is None
 
 
+def test_only_the_port_of_the_scheme_is_left_out(spark):
+    urls = ["http://a:80/", "https://a:443/", "http://a:443/", "https://a:80/", "http://a:8080/", "http://a:/"]
+    df = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "i int, u string")
+    found = [r[0] for r in df.orderBy("i").select(canonical_url(F.col("u"))).collect()]
+    assert found == ["http://a", "https://a", "http://a:443", "https://a:80", "http://a:8080", "http://a"]
+
+
 def test_validators_nulls_and_no_rows(spark):
     now = datetime(2024, 1, 1)
     rows = [
