@@ -169,8 +169,6 @@ def repair_input_codes(spark: SparkSession, path: str, out: str | None = None) -
 
 COMPANIES = T.StructType([T.StructField("company_id", T.IntegerType())])
 DONE_SCHEMA = T.StructType([T.StructField("company_id", T.IntegerType()), T.StructField("run", T.StringType())])
-# Tasks that write one company's rows, so a large company is not one task's work.
-WRITERS_A_COMPANY = 64
 
 
 def company_batches(sizes: list[tuple[int, int]], max_rows: int) -> list[list[int]]:
@@ -219,12 +217,32 @@ def company_snapshot(
                 .parquet(table_path(base, name))
             )
         spark.createDataFrame([(c,) for c in missing], COMPANIES).write.mode("append").parquet(f"{base}/_complete")
+    return stored_snapshot(spark, base)
+
+
+def stored_snapshot(spark: SparkSession, base: str) -> Tables:
+    """The tables that ``company_snapshot`` copied under ``base``."""
     # The declared schema also reads a table none of the companies has rows in,
     # which a partitioned write leaves without data files.
     frames = {name: spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)) for name in TABLE_NAMES}
     return Tables.of(spark, **frames)
 
 
+def joining_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` whose joins leave rows dealt by contract where they are.
+
+    The caller's own session keeps its settings.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(reports.JOIN_ON_ANY_KEY, "false")
+    # Both reports then read a table with the same filters, so they share its shuffled rows.
+    session.conf.set("spark.sql.constraintPropagation.enabled", "false")
+    return session
+
+
 def report_refresh_by_company(
     spark: SparkSession,
     path: str,
@@ -256,14 +274,15 @@ def report_refresh_by_company(
     done = set() if marks is None else {r[0] for r in marks.where(F.col("run") == run).select("company_id").distinct().collect()}
     waiting = [(c, n) for c, n in sizes if c not in done]
     if waiting:
-        tables = company_snapshot(spark, tables, f"{out}/snapshot", [c for c, _ in waiting], run)
+        company_snapshot(spark, tables, f"{out}/snapshot", [c for c, _ in waiting], run)
+        # Whole companies are joined, so rows are dealt once instead of once per join key.
+        tables = stored_snapshot(joining_session(spark), f"{out}/snapshot/{run}")
         if source_state(spark, sources) != run:
             raise RuntimeError(f"the ledger under {path} changed while it was copied; start the refresh again")
     for batch in company_batches(waiting, max_items_per_job):
         report = reports.combined_cost_report(tables, batch, reports.COMPANY_SITES)
         (
-            report.repartition("company_id", F.pmod(F.hash("contract_id"), F.lit(WRITERS_A_COMPANY)))
-            .write.mode("overwrite")
+            report.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("company_id")
             .parquet(f"{out}/report/{run}")

@@ -84,6 +84,28 @@ def test_refresh_follows_the_ledger(spark, tmp_path):
     assert totals == {(reports.INSIDE_TAG, D(1000)), (reports.OUTSIDE_TAG, D(500))}
 
 
+def test_refresh_moves_each_ledger_row_once(spark, tmp_path):
+    lg = ledger(companies=(44, 1), executed=(10, 5))
+    # Made-up gaps and copies: an item without a number, a line without a measurement, a header twice.
+    lg.add("contract_items", company_id=44, contract_id=7, item_no=None, input_code="CEM", unit="UN", qty=3, unit_price=10)
+    lg.add("plan_links", company_id=44, contract_id=7, item_no=2, site_id=None, plan_input_code="CEM", plan_item="1", amount=5)
+    lg.add("measurements", company_id=44, contract_id=7, measurement_no=1, status=2, measured_at=DAY)
+    for no in (1, None):
+        lg.add("measurement_items", company_id=44, contract_id=7, measurement_no=no, item_no=2, input_code="CEM", qty=2, unit_price=9, recorded_at=DAY)
+    path = store(spark, lg, tmp_path / "ledger")
+    session = maintenance.joining_session(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    report = reports.combined_cost_report(Tables.load(session, path), [44, 1], reports.COMPANY_SITES)
+    assert rows(report) == rows(reports.combined_cost_report(Tables.load(spark, path), [44, 1], reports.COMPANY_SITES))
+    plan = report._jdf.queryExecution().executedPlan().toString().split("\n")
+    for table, column in (("measurement_items", "unit_price"), ("progress_records", "qty")):
+        scans = [line for line in plan if "FileScan" in line and f"{table}.parquet" in line and column in line]
+        assert len(scans) <= 1, scans
+    moved = [line for line in plan if " Exchange hashpartitioning(" in line and "item_no" in line.split("hashpartitioning(")[1]]
+    assert moved == []
+
+
 def test_refresh_stopped_between_jobs_resumes_on_one_copy(spark, tmp_path, monkeypatch):
     out = str(tmp_path / "out")
     path = store(spark, ledger(companies=(44, 1, 5)), tmp_path / "ledger")
